@@ -49,3 +49,18 @@ def bucket_start(ts: str | Column, width_seconds: int) -> Column:
     micros = F.unix_micros(_col(ts))
     width = F.lit(int(width_seconds) * 1_000_000)
     return F.timestamp_micros(micros - F.pmod(micros, width))
+
+
+def utc_instant(value) -> Column:
+    """An instant from text such as '2026-12-17 23:00:00' (read as UTC unless it names a
+    zone) or from a Python datetime."""
+    if isinstance(value, str):
+        text = value.strip()
+        has_zone = text.endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0
+        return F.lit(text if has_zone else text + "Z").cast("timestamp")
+    return F.lit(value)
+
+
+def day_start_instant(day: Column, tz: str = MARKET_TZ) -> Column:
+    """Instant at which the calendar day ``day`` starts in ``tz``."""
+    return local_time_to_instant(day, F.lit(0), F.lit(0), tz)

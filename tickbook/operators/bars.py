@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbook.functions.timecols import MARKET_TZ, bucket_start, local_day
+from tickbook.functions.timecols import MARKET_TZ, bucket_start, local_day, utc_instant
 from tickbook.operators.ticks import current_ticks
 
 BAR_COLUMNS = ("isin", "date", "open", "high", "low", "close", "volume")
@@ -110,8 +110,7 @@ def live_session_overlay(ticks: DataFrame, seed_bars: DataFrame, cutoff, as_of,
                          tz: str = MARKET_TZ) -> DataFrame:
     """Daily bars as of ``cutoff`` (ticks fetched before it, plus seed), overlaid with
     bars recomputed from all ticks of the day ``as_of``."""
-    cutoff_ts = F.lit(cutoff).cast("timestamp") if isinstance(cutoff, str) else F.lit(cutoff)
-    stored_ticks = ticks.where(F.col("fetched_at") < cutoff_ts)
+    stored_ticks = ticks.where(F.col("fetched_at") < utc_instant(cutoff))
     stored = complete_with_seed(daily_bars(stored_ticks, tz), latest_seed_bars(seed_bars, tz))
     day = F.lit(as_of).cast("date")
     fresh = daily_bars(ticks, tz).where(F.col("date") == day)
@@ -124,9 +123,8 @@ def touched_daily_bars(ticks: DataFrame, since, tz: str = MARKET_TZ) -> DataFram
     Each touched pair is rebuilt from the current rows of all its points, old fetches
     included, so a partial redelivery cannot shrink a bar.
     """
-    since_ts = F.lit(since).cast("timestamp") if isinstance(since, str) else F.lit(since)
     day = local_day("datetime", tz)
-    touched = (ticks.where(F.col("fetched_at") >= since_ts)
+    touched = (ticks.where(F.col("fetched_at") >= utc_instant(since))
                .select("isin", day.alias("date")).distinct())
     bars = daily_bars(ticks, tz)
     return bars.join(touched, ["isin", "date"], "left_semi")
