@@ -166,3 +166,138 @@ def company_intraday_chart(spark: SparkSession, root: str, ticker: str = "GMX")
     session = ticks.latest_session_ticks(t.ticks)
     mine = session.join(prof, "isin", "left_semi")
     return bars.minute_bars_with_volume(mine)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) restating what the
+# jobs above return with their default parameters; tests compare the jobs with it.
+
+_CUR_TICKS = """cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY isin, datetime, seq ORDER BY fetched_at DESC) AS rn
+    FROM ticks) WHERE rn = 1)"""
+
+_TICK_BARS = _CUR_TICKS + """,
+tick_bars AS (
+  SELECT isin, CAST(timezone('Europe/Warsaw', datetime) AS DATE) AS date,
+         arg_min(price, (datetime, seq)) FILTER (WHERE price IS NOT NULL) AS open,
+         max(price) AS high, min(price) AS low,
+         arg_max(price, (datetime, seq)) FILTER (WHERE price IS NOT NULL) AS close,
+         CAST(sum(volume) AS BIGINT) AS volume
+  FROM cur GROUP BY ALL),
+seed AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, CAST(timezone('Europe/Warsaw', datetime) AS DATE) AS date,
+           row_number() OVER (PARTITION BY isin, CAST(timezone('Europe/Warsaw', datetime) AS DATE)
+                              ORDER BY snapshot_ts DESC, datetime DESC) AS rn
+    FROM seed_bars) WHERE rn = 1),
+hist AS (
+  SELECT isin, date, open, high, low, close, volume, 'ticks' AS origin FROM tick_bars
+  UNION ALL
+  SELECT s.isin, s.date, s.open, s.high, s.low, s.close, s.volume, 'seed' FROM seed s
+  WHERE NOT EXISTS (SELECT 1 FROM tick_bars t WHERE t.isin = s.isin AND t.date = s.date)),
+latest_co AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY company_isin ORDER BY snapshot_ts DESC) AS rn
+    FROM companies WHERE date = (SELECT max(date) FROM companies)) WHERE rn = 1)"""
+
+DEDUP_TICKS_SQL = "WITH " + _CUR_TICKS + " SELECT * FROM cur"
+
+DAILY_HISTORY_SQL = "WITH " + _TICK_BARS + " SELECT * FROM hist"
+
+LATEST_STOCK_CHANGE_SQL = "WITH " + _TICK_BARS + """,
+l AS (SELECT isin, date, close, lag(close) OVER (PARTITION BY isin ORDER BY date) AS prev_close,
+             row_number() OVER (PARTITION BY isin ORDER BY date DESC) AS rn FROM hist)
+SELECT isin, date, close, prev_close, round((close - prev_close) / nullif(prev_close, 0) * 100, 4) AS change
+FROM l WHERE rn = 1"""
+
+STOCK_CHANGES_HISTORY_SQL = "WITH " + _TICK_BARS + """
+SELECT isin, date, close, lag(close) OVER (PARTITION BY isin ORDER BY date) AS prev_close,
+       round((close - lag(close) OVER (PARTITION BY isin ORDER BY date))
+             / nullif(lag(close) OVER (PARTITION BY isin ORDER BY date), 0) * 100, 4) AS change
+FROM hist"""
+
+GAINERS_LOSERS_SQL = "WITH " + _TICK_BARS + """,
+l AS (SELECT isin, date, close, lag(close) OVER (PARTITION BY isin ORDER BY date) AS prev_close,
+             row_number() OVER (PARTITION BY isin ORDER BY date DESC) AS rn FROM hist),
+m AS (SELECT l.isin, c.name, l.date, l.close, l.prev_close,
+             round((l.close - l.prev_close) / nullif(l.prev_close, 0) * 100, 4) AS change
+      FROM l JOIN latest_co c ON c.company_isin = l.isin WHERE rn = 1),
+t AS (SELECT *, CASE WHEN change > 0 THEN 'gainer' ELSE 'loser' END AS type FROM m)
+SELECT *, CAST(row_number() OVER (PARTITION BY type ORDER BY abs(change) DESC NULLS LAST, isin) AS INTEGER) AS rank
+FROM t"""
+
+MINUTE_BARS_SQL = "WITH " + _CUR_TICKS + """
+SELECT isin, time_bucket(INTERVAL 1 MINUTE, datetime, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS bucket_start,
+       arg_min(open, (datetime, seq)) FILTER (WHERE open IS NOT NULL) AS open,
+       max(high) AS high, min(low) AS low,
+       arg_max(close, (datetime, seq)) FILTER (WHERE close IS NOT NULL) AS close
+FROM cur GROUP BY ALL"""
+
+MINUTE_VOLUME_SQL = "WITH " + _CUR_TICKS + """,
+v AS (SELECT isin, time_bucket(INTERVAL 1 MINUTE, datetime, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS bucket_start,
+             CAST(sum(volume) AS BIGINT) AS volume FROM cur GROUP BY ALL)
+SELECT isin, bucket_start, volume FROM v
+WHERE bucket_start >= (SELECT max(bucket_start) FROM v v2 WHERE v2.isin = v.isin) - INTERVAL 24 HOURS"""
+
+LAST_TRADING_DATE_SQL = """
+SELECT max(CAST(timezone('Europe/Warsaw', datetime) AS DATE)) AS last_date FROM ticks"""
+
+LATEST_SESSION_TICKS_SQL = """
+SELECT * REPLACE (CAST(timezone('Europe/Warsaw', datetime) AS DATE) AS date) FROM ticks
+WHERE CAST(timezone('Europe/Warsaw', datetime) AS DATE) =
+      (SELECT max(CAST(timezone('Europe/Warsaw', datetime) AS DATE)) FROM ticks)"""
+
+SCAN_TICKS_SQL = """
+SELECT * REPLACE (CAST(timezone('Europe/Warsaw', datetime) AS DATE) AS date) FROM ticks
+WHERE CAST(timezone('Europe/Warsaw', datetime) AS DATE) BETWEEN DATE '2026-11-02' AND DATE '2026-11-06'"""
+
+CURRENT_MEMBER_TICKS_SQL = """
+SELECT * FROM ticks WHERE isin IN (
+  SELECT company_isin FROM companies WHERE date = (SELECT max(date) FROM companies))"""
+
+SCAN_SEED_BARS_SQL = """
+SELECT isin, date, datetime, open, high, low, close, volume, snapshot_date FROM (
+  SELECT *, CAST(timezone('Europe/Warsaw', datetime) AS DATE) AS date,
+         row_number() OVER (PARTITION BY isin, CAST(timezone('Europe/Warsaw', datetime) AS DATE)
+                            ORDER BY snapshot_ts DESC, datetime DESC) AS rn
+  FROM seed_bars) WHERE rn = 1"""
+
+ENRICH_WITH_COMPANY_SQL = "WITH " + _TICK_BARS + """
+SELECT b.isin, b.date, b.open, b.high, b.low, b.close, b.volume, c.name, c.ticker, c.full_name, c.sector,
+       c.listed_since, c.headquarters_address, c.voivodeship, c.website, c.description,
+       c.date AS snapshot_date, c.snapshot_ts
+FROM tick_bars b JOIN latest_co c ON c.company_isin = b.isin"""
+
+COMPANY_DIRECTORY_SQL = "WITH " + _TICK_BARS + """
+SELECT company_isin, ticker, name, name || ' (' || ticker || ')' AS label,
+       CAST(row_number() OVER (ORDER BY ticker, company_isin) AS INTEGER) AS rank
+FROM latest_co"""
+
+VALIDATE_RECORDS_SQL = """
+SELECT company_isin, listed_since, date, snapshot_ts,
+       list_filter([CASE WHEN company_isin IS NOT NULL
+                          AND NOT regexp_full_match(company_isin, '[A-Z]{2}[A-Z0-9]{10}') THEN 'isin' END,
+                    CASE WHEN listed_since IS NOT NULL
+                          AND (NOT regexp_full_match(listed_since, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                               OR try_strptime(listed_since, '%Y-%m-%d') IS NULL) THEN 'date' END],
+                   lambda x: x IS NOT NULL) AS errors
+FROM companies"""
+
+COMPANY_SERIES_SQL = "WITH " + _TICK_BARS + """,
+co AS (SELECT company_isin AS isin, ticker, name FROM latest_co WHERE ticker = 'GMX'),
+s AS (SELECT h.* FROM hist h JOIN co USING (isin)),
+lim AS (SELECT isin, max(date) AS last FROM s GROUP BY isin)
+SELECT s.isin, co.ticker, co.name, s.date, s.open, s.high, s.low, s.close, s.volume
+FROM s JOIN co USING (isin) JOIN lim USING (isin)
+WHERE s.date >= CAST(lim.last - INTERVAL 3 MONTH AS DATE)"""
+
+COMPANY_INTRADAY_CHART_SQL = "WITH " + _TICK_BARS + """,
+day AS (SELECT max(CAST(timezone('Europe/Warsaw', datetime) AS DATE)) AS d FROM ticks),
+p AS (SELECT * FROM cur WHERE isin IN (SELECT company_isin FROM latest_co WHERE ticker = 'GMX')
+        AND CAST(timezone('Europe/Warsaw', datetime) AS DATE) = (SELECT d FROM day))
+SELECT isin, time_bucket(INTERVAL 1 MINUTE, datetime, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS bucket_start,
+       arg_min(open, (datetime, seq)) FILTER (WHERE open IS NOT NULL) AS open,
+       max(high) AS high, min(low) AS low,
+       arg_max(close, (datetime, seq)) FILTER (WHERE close IS NOT NULL) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume
+FROM p GROUP BY ALL"""
