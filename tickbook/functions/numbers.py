@@ -17,5 +17,9 @@ def is_rise(value: Column, previous: Column) -> Column:
 
 
 def fixed(value: Column, places: int) -> Column:
-    """Text of ``value`` with ``places`` decimals, halves rounded away from zero."""
-    return F.when(value.isNotNull(), F.format_string(f"%.{places}f", F.round(value, places)))
+    """Text of ``value`` with ``places`` decimals, halves rounded away from zero.
+
+    A negative value that rounds to zero keeps its sign ("-0.00"), as printf does.
+    """
+    text = F.format_string(f"%.{places}f", F.round(F.abs(value), places))
+    return F.when(value < 0, F.concat(F.lit("-"), text)).when(value.isNotNull(), text)

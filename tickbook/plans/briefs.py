@@ -102,3 +102,31 @@ def latest_summary(spark: SparkSession, root: str, date_from=None, date_to=None,
     if date_to is not None:
         rows = rows.where(day <= F.lit(date_to).cast("date"))
     return rows.orderBy(F.desc("date")).limit(1).select("date", "summary")
+
+
+# Reference SQL (DuckDB) for the digests at their default parameters.
+
+FX_MOVES_DIGEST_SQL = """
+WITH d AS (SELECT code, effective_date, max(mid) AS mid, max(currency) AS currency FROM fx_rates
+           WHERE rate_type = 'A' AND mid IS NOT NULL
+             AND code IN ('USD', 'EUR', 'GBP', 'CHF', 'RUB', 'CNY', 'JPY') GROUP BY ALL),
+c AS (SELECT *, round((mid - lag(mid) OVER w) / nullif(lag(mid) OVER w, 0) * 100, 4) AS change
+      FROM d WINDOW w AS (PARTITION BY code ORDER BY effective_date)),
+fx AS (SELECT effective_date AS date,
+              list_position(['USD', 'EUR', 'GBP', 'CHF', 'RUB', 'CNY', 'JPY'], code) AS k,
+              currency || '- cena: ' || printf('%.4f', round(mid, 4)) || ' PLN, wzrost/spadek(%): '
+                || printf('%.4f', change) || '%' AS line
+       FROM c WHERE abs(change) >= 0.5),
+g AS (SELECT CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, max(price) AS price FROM gold_prices
+      WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+      GROUP BY 1),
+gc AS (SELECT *, (price - lag(price) OVER (ORDER BY date)) / nullif(lag(price) OVER (ORDER BY date), 0) * 100 AS change
+       FROM g),
+gl AS (SELECT date, 8 AS k, 'Zloto: cena: ' || printf('%.2f', round(price, 2)) || ' PLN, wzrost/spadek(%): '
+                || printf('%.2f', round(change, 2)) || '%' AS line FROM gc WHERE change IS NOT NULL),
+a AS (SELECT * FROM fx UNION ALL SELECT * FROM gl)
+SELECT date, CAST(count(*) AS INTEGER) AS n_lines, string_agg(line, chr(10) ORDER BY k) AS text
+FROM a GROUP BY date"""
+
+LATEST_SUMMARY_SQL = """
+SELECT date, summary FROM briefs ORDER BY date DESC LIMIT 1"""

@@ -83,3 +83,59 @@ def scan_table(spark: SparkSession, root: str, predicate=None, columns=None) ->
     """
     pred = predicate if predicate is not None else F.col("source") == "finanse24"
     return _scan_table(Tables(spark, root).news, pred, columns)
+
+
+# Reference SQL (DuckDB) for the jobs above at their default parameters. Company tags
+# need look-behind matching, which DuckDB's regex engine lacks, so tag-based jobs are
+# checked against a Python scan in the tests instead.
+
+_STORIES = """stories AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY link
+                                 ORDER BY date DESC, source, title, fetched_at DESC) AS rn
+    FROM news) WHERE rn = 1)"""
+
+DEDUP_NEWS_SQL = "WITH " + _STORIES + " SELECT * FROM stories"
+
+NEWS_TODAY_SQL = """
+WITH s AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY link
+                                 ORDER BY date DESC, source, title, fetched_at DESC) AS rn
+    FROM news WHERE date >= DATE '2026-12-18') WHERE rn = 1)
+SELECT *, CAST(row_number() OVER (ORDER BY date DESC, published_at DESC NULLS LAST, link) AS INTEGER) AS rank
+FROM s"""
+
+NEWS_BY_DAY_SQL = "WITH " + _STORIES + """,
+d AS (
+  SELECT date,
+         list({'title': title, 'link': link, 'summary': summary, 'published_at': published_at}
+              ORDER BY published_at DESC NULLS LAST, link) AS stories,
+         CAST(count(*) AS INTEGER) AS n_stories
+  FROM stories GROUP BY date)
+SELECT date, stories, n_stories,
+       CAST(row_number() OVER (ORDER BY date DESC) AS INTEGER) AS day_rank,
+       CAST((row_number() OVER (ORDER BY date DESC) + 1) // 2 AS INTEGER) AS page,
+       CASE WHEN date = DATE '2026-12-18' THEN 'Today' END AS label
+FROM d"""
+
+NEWS_PAGE_SQL = "WITH " + _STORIES + """,
+r AS (SELECT link, title, date, strftime(date, '%Y-%m-%d') AS display_date,
+             CAST(row_number() OVER (ORDER BY date DESC, published_at DESC NULLS LAST, link) AS INTEGER) AS rank,
+             count(*) OVER () AS n_total
+      FROM stories)
+SELECT *, n_total > 5 AS has_more FROM r WHERE rank <= 5"""
+
+TRADING_WEEK_SQL = """
+SELECT *, CAST(date - (isodow(date) - 1) * INTERVAL 1 DAY AS DATE) AS week_start,
+       CAST(date - (isodow(date) - 1) * INTERVAL 1 DAY + INTERVAL 4 DAY AS DATE) AS week_end
+FROM news"""
+
+FILTER_RANGE_SQL = """
+SELECT * FROM news WHERE date BETWEEN DATE '2026-10-01' AND DATE '2026-10-31' AND source = 'rynekdzis'"""
+
+NEWS_DIGEST_SQL = "WITH " + _STORIES + """
+SELECT date, CAST(count(*) AS INTEGER) AS n_stories,
+       string_agg('- ' || title || '  ' || chr(10) || 'podsumowanie: ' || coalesce(summary, '') || '  ',
+                  chr(10) ORDER BY published_at NULLS LAST, link) AS text
+FROM stories GROUP BY date"""
