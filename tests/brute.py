@@ -42,3 +42,127 @@ def has_keyword(text: str | None, keywords) -> bool:
             if any(lowered.startswith(k.lower(), i) for k in keywords):
                 return True
     return False
+
+
+# --- payload restatements -------------------------------------------------------------
+
+import datetime as _dt
+import html as _html
+import json as _json
+import re as _re
+import xml.etree.ElementTree as _ET
+from html.parser import HTMLParser as _HTMLParser
+from zoneinfo import ZoneInfo as _ZoneInfo
+
+WARSAW = _ZoneInfo("Europe/Warsaw")
+_ISIN = _re.compile(r"[A-Z]{2}[A-Z0-9]{10}")
+
+
+def warsaw_day(ts: _dt.datetime) -> _dt.date:
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=_dt.timezone.utc)
+    return ts.astimezone(WARSAW).date()
+
+
+def counted_payloads(rows, kind):
+    """Per (key, Warsaw day of fetch) the row with the greatest (fetched_at, body)."""
+    best = {}
+    for r in rows:
+        if r["kind"] != kind:
+            continue
+        k = (r["key"], warsaw_day(r["fetched_at"]))
+        if k not in best or (r["fetched_at"], r["body"]) > (best[k]["fetched_at"], best[k]["body"]):
+            best[k] = r
+    return best
+
+
+def _num(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    return float(v) if isinstance(v, (int, float)) else None
+
+
+def intraday_rows(rows):
+    out = []
+    for (key, _day), r in counted_payloads(rows, "chart_intraday").items():
+        if not _ISIN.fullmatch(key):
+            continue
+        try:
+            arr = _json.loads(r["body"])
+        except ValueError:
+            continue
+        if not isinstance(arr, list) or not arr or not isinstance(arr[0], dict) or arr[0].get("data") is None:
+            continue
+        for i, p in enumerate(arr[0]["data"]):
+            if p.get("t") is None:
+                continue
+            t = _dt.datetime.fromtimestamp(p["t"], _dt.timezone.utc).replace(tzinfo=None)
+            v = p.get("v")
+            out.append((key, t, i, _num(p.get("p")), _num(p.get("o")), _num(p.get("h")), _num(p.get("l")),
+                        _num(p.get("c")), None if v is None else int(v), warsaw_day(t), r["fetched_at"]))
+    return out
+
+
+class _Text(_HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.parts, self.skip = [], 0
+
+    def handle_starttag(self, tag, attrs):
+        if tag in ("script", "style"):
+            self.skip += 1
+
+    def handle_endtag(self, tag):
+        if tag in ("script", "style") and self.skip:
+            self.skip -= 1
+
+    def handle_data(self, data):
+        if not self.skip:
+            self.parts.append(data)
+
+
+def html_text(fragment):
+    if fragment is None:
+        return None
+    p = _Text()
+    p.feed(fragment)
+    p.close()
+    text = "".join(p.parts).strip()
+    return text or None
+
+
+def _rfc822(text):
+    if text is None:
+        return None
+    s = _re.sub(r"^\s*[A-Za-z]{3},\s*", "", text.strip())
+    for fmt in ("%d %b %Y %H:%M:%S %z", "%d %b %Y %H:%M:%S GMT"):
+        try:
+            d = _dt.datetime.strptime(s, fmt)
+            if d.tzinfo is None:
+                d = d.replace(tzinfo=_dt.timezone.utc)
+            return d.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        except ValueError:
+            pass
+    return None
+
+
+def feed_items(rows):
+    """(title, link, date, summary, source, published_at, fetched_at) of parsable feeds."""
+    out = []
+    for r in rows:
+        if r["kind"] != "rss":
+            continue
+        try:
+            root = _ET.fromstring(r["body"])
+        except _ET.ParseError:
+            continue
+        ch = root.find("channel")
+        if ch is None:
+            continue
+        for it in ch.findall("item"):
+            pub = _rfc822(it.findtext("pubDate"))
+            title = it.findtext("title")
+            out.append((title.strip() if title is not None else None, it.findtext("link"),
+                        warsaw_day(pub) if pub else None, html_text(it.findtext("description")),
+                        r["source"], pub, r["fetched_at"]))
+    return out
