@@ -166,3 +166,69 @@ def feed_items(rows):
                         warsaw_day(pub) if pub else None, html_text(it.findtext("description")),
                         r["source"], pub, r["fetched_at"]))
     return out
+
+
+def history_rows(rows):
+    """Archive bars: newest payload per (key, snapshot day); last occurrence of a date wins."""
+    out = {}
+    for (key, snap), r in counted_payloads(rows, "chart_history").items():
+        try:
+            arr = _json.loads(r["body"])
+        except ValueError:
+            continue
+        if not isinstance(arr, list) or not arr or all(not isinstance(e, dict) or e.get("data") is None for e in arr):
+            continue
+        for e in arr:
+            for p in (e.get("data") or []) if isinstance(e, dict) else []:
+                if p.get("t") is None:
+                    continue
+                t = _dt.datetime.fromtimestamp(p["t"], _dt.timezone.utc).replace(tzinfo=None)
+                v = p.get("v")
+                out[(key, warsaw_day(t), snap)] = (key, t, warsaw_day(t), _num(p.get("o")), _num(p.get("h")),
+                                                   _num(p.get("l")), _num(p.get("c")), None if v is None else int(v),
+                                                   snap, r["fetched_at"])
+    return list(out.values())
+
+
+def rate_rows(rows):
+    """(rate_type, code, effective_date, mid, bid, ask, fetched_at, body) of parsable rate payloads."""
+    out = []
+    for r in rows:
+        if not r["kind"].startswith("rates_"):
+            continue
+        try:
+            tables = _json.loads(r["body"])
+        except ValueError:
+            continue
+        for tb in tables:
+            eff = tb.get("effectiveDate")
+            try:
+                eff = _dt.date.fromisoformat(eff) if eff and _re.fullmatch(r"\d{4}-\d{2}-\d{2}", eff) else None
+            except ValueError:
+                eff = None
+            for x in tb.get("rates") or []:
+                out.append((tb.get("table"), x.get("code"), eff, _num(x.get("mid")), _num(x.get("bid")),
+                            _num(x.get("ask")), r["fetched_at"], r["body"]))
+    return out
+
+
+def gold_rows(rows):
+    """(date, price, fetched_at, body) of parsable gold payloads, fields read by position."""
+    out = []
+    for r in rows:
+        if r["kind"] != "gold":
+            continue
+        try:
+            recs = _json.loads(r["body"])
+        except ValueError:
+            continue
+        for rec in recs:
+            vals = list(rec.values())
+            d = vals[0] if vals else None
+            try:
+                day = _dt.date.fromisoformat(d) if isinstance(d, str) and _re.fullmatch(r"\d{4}-\d{2}-\d{2}", d) else None
+            except ValueError:
+                day = None
+            price = _num(vals[1]) if len(vals) > 1 else None
+            out.append((day, price, r["fetched_at"], r["body"]))
+    return out
