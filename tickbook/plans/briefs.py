@@ -130,3 +130,35 @@ FROM a GROUP BY date"""
 
 LATEST_SUMMARY_SQL = """
 SELECT date, summary FROM briefs ORDER BY date DESC LIMIT 1"""
+
+MOVERS_DIGEST_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY isin, datetime, seq ORDER BY fetched_at DESC) AS rn
+    FROM ticks) WHERE rn = 1),
+tick_bars AS (
+  SELECT isin, CAST(timezone('Europe/Warsaw', datetime) AS DATE) AS date,
+         arg_max(price, (datetime, seq)) FILTER (WHERE price IS NOT NULL) AS close FROM cur GROUP BY ALL),
+seed AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT isin, CAST(timezone('Europe/Warsaw', datetime) AS DATE) AS date, close,
+           row_number() OVER (PARTITION BY isin, CAST(timezone('Europe/Warsaw', datetime) AS DATE)
+                              ORDER BY snapshot_ts DESC, datetime DESC) AS rn
+    FROM seed_bars) WHERE rn = 1),
+hist AS (
+  SELECT * FROM tick_bars
+  UNION ALL SELECT isin, date, close FROM seed s
+  WHERE NOT EXISTS (SELECT 1 FROM tick_bars t WHERE t.isin = s.isin AND t.date = s.date)),
+ch AS (SELECT *, (close - lag(close) OVER w) / nullif(lag(close) OVER w, 0) * 100 AS change
+       FROM hist WINDOW w AS (PARTITION BY isin ORDER BY date)),
+co AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY company_isin ORDER BY snapshot_ts DESC) AS rn
+    FROM companies WHERE date = (SELECT max(date) FROM companies)) WHERE rn = 1),
+l AS (SELECT ch.date, ch.change, co.name, ch.isin,
+             co.name || ' cena: ' || printf('%.2f', round(close, 2)) || ', zmiana: '
+               || CASE WHEN change < 0 THEN '-' ELSE '' END || printf('%.2f', round(abs(change), 2)) || '%' AS line
+      FROM ch JOIN co ON co.company_isin = ch.isin
+      WHERE close IS NOT NULL AND change IS NOT NULL)
+SELECT date, CAST(count(*) AS INTEGER) AS n_lines, string_agg(line, chr(10) ORDER BY change DESC, name, isin) AS text
+FROM l GROUP BY date"""

@@ -301,3 +301,50 @@ SELECT isin, time_bucket(INTERVAL 1 MINUTE, datetime, TIMESTAMPTZ '1970-01-01 00
        arg_max(close, (datetime, seq)) FILTER (WHERE close IS NOT NULL) AS close,
        CAST(sum(volume) AS BIGINT) AS volume
 FROM p GROUP BY ALL"""
+
+OVERLAY_LIVE_BARS_SQL = """
+WITH cur_all AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY isin, datetime, seq ORDER BY fetched_at DESC) AS rn
+    FROM ticks) WHERE rn = 1),
+cur_old AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY isin, datetime, seq ORDER BY fetched_at DESC) AS rn
+    FROM ticks WHERE fetched_at < TIMESTAMPTZ '2026-12-17 23:00:00+00') WHERE rn = 1),
+bars_all AS (
+  SELECT isin, CAST(timezone('Europe/Warsaw', datetime) AS DATE) AS date,
+         arg_min(price, (datetime, seq)) FILTER (WHERE price IS NOT NULL) AS open, max(price) AS high,
+         min(price) AS low, arg_max(price, (datetime, seq)) FILTER (WHERE price IS NOT NULL) AS close,
+         CAST(sum(volume) AS BIGINT) AS volume FROM cur_all GROUP BY ALL),
+bars_old AS (
+  SELECT isin, CAST(timezone('Europe/Warsaw', datetime) AS DATE) AS date,
+         arg_min(price, (datetime, seq)) FILTER (WHERE price IS NOT NULL) AS open, max(price) AS high,
+         min(price) AS low, arg_max(price, (datetime, seq)) FILTER (WHERE price IS NOT NULL) AS close,
+         CAST(sum(volume) AS BIGINT) AS volume FROM cur_old GROUP BY ALL),
+seed AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT isin, CAST(timezone('Europe/Warsaw', datetime) AS DATE) AS date, open, high, low, close, volume,
+           row_number() OVER (PARTITION BY isin, CAST(timezone('Europe/Warsaw', datetime) AS DATE)
+                              ORDER BY snapshot_ts DESC, datetime DESC) AS rn
+    FROM seed_bars) WHERE rn = 1),
+stored AS (
+  SELECT * FROM bars_old
+  UNION ALL SELECT * FROM seed s WHERE NOT EXISTS (SELECT 1 FROM bars_old b WHERE b.isin = s.isin AND b.date = s.date)),
+fresh AS (SELECT * FROM bars_all WHERE date = DATE '2026-12-18')
+SELECT * FROM fresh
+UNION ALL SELECT * FROM stored s WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.isin = s.isin AND f.date = s.date)"""
+
+REFRESH_DAILY_BARS_SQL = "WITH " + _TICK_BARS + """
+SELECT isin, date, open, high, low, close, volume FROM tick_bars b
+WHERE EXISTS (SELECT 1 FROM ticks t WHERE t.isin = b.isin
+              AND CAST(timezone('Europe/Warsaw', t.datetime) AS DATE) = b.date
+              AND t.fetched_at >= TIMESTAMPTZ '2026-12-17 23:00:00+00')"""
+
+TOP_MOVERS_SQL = "SELECT *, rank = 1 AS leader FROM (" + GAINERS_LOSERS_SQL + ") WHERE rank <= 3"
+
+MARKET_GRID_SQL = """
+SELECT isin, name, date, close, change, type,
+       CASE WHEN change > 0 THEN 'up' WHEN change < 0 THEN 'down' ELSE 'flat' END AS direction, grid_rank
+FROM (SELECT *, CAST(row_number() OVER (ORDER BY type = 'loser', rank) AS INTEGER) AS grid_rank
+      FROM (""" + GAINERS_LOSERS_SQL + """))
+WHERE grid_rank <= 20"""
