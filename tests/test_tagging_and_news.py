@@ -65,3 +65,65 @@ def test_dedup_prefers_latest_date_then_source_title_fetch(spark):
             ("q", "x?utm_source=rss", dt.date(2026, 1, 1), "s5", "a", None, t(2026, 1, 3))]
     got = {r.link: r.summary for r in dedup_news(spark.createDataFrame(rows, NEWS_SCHEMA)).collect()}
     assert got == {"x": "s3", "x?utm_source=rss": "s5"}
+
+
+def _stored(root):
+    import pyarrow.parquet as pq
+
+    news = pq.read_table(os.path.join(root, "news.parquet")).to_pylist()
+    for r in news:
+        for k in ("published_at", "fetched_at"):
+            if r[k] is not None and r[k].tzinfo is not None:
+                r[k] = r[k].astimezone(dt.timezone.utc).replace(tzinfo=None)
+    al = [(a["phrase"], a["isin"], a["priority"]) for a in pq.read_table(os.path.join(root, "aliases.parquet")).to_pylist()]
+    for r in news:
+        r["company_isins"] = brute.tag_text(r["summary"], al)
+    return news
+
+
+def _stories(rows):
+    best = {}
+    for r in rows:
+        key = (-r["date"].toordinal(), r["source"], r["title"].encode(), -r["fetched_at"].timestamp())
+        if r["link"] not in best or key < best[r["link"]][0]:
+            best[r["link"]] = (key, r)
+    return [v[1] for v in best.values()]
+
+
+def _newest_first(r):
+    p = r["published_at"]
+    return (-r["date"].toordinal(), p is None, -(p.timestamp() if p else 0), r["link"].encode())
+
+
+def _relevant(r):
+    return bool(r["company_isins"]) or brute.has_keyword(r["title"], FINANCE_KEYWORDS) \
+        or brute.has_keyword(r["summary"], FINANCE_KEYWORDS)
+
+
+def test_scan_news_and_timeline_equal_restatement(spark, data_dir):
+    for scale in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, scale)
+        news = _stored(root)
+        want = sorted(_stories([r for r in news if r["date"] >= dt.date(2026, 12, 1)]), key=_newest_first)
+        have = newsroom.scan_news(spark, root).orderBy("rank").collect()
+        assert [(r.link, r.date, r.rank, list(r.company_isins)) for r in have] == \
+            [(r["link"], r["date"], i + 1, r["company_isins"]) for i, r in enumerate(want)], scale
+
+        as_of = dt.date(2026, 12, 18)
+        rel = [r for r in news if r["date"] <= as_of and _relevant(r)]
+        want = sorted(_stories(rel), key=_newest_first)
+        have = newsroom.news_timeline(spark, root).orderBy("rank").collect()
+        assert [(r.link, r.date, r.part, r.rank) for r in have] == \
+            [(r["link"], r["date"], "today" if r["date"] == as_of else "history", i + 1) for i, r in enumerate(want)]
+
+
+def test_relevant_news_and_company_filter_equal_restatement(spark, sf001):
+    news = _stored(sf001)
+    want = sorted((r["link"], r["fetched_at"]) for r in news if _relevant(r))
+    have = sorted((r.link, r.fetched_at) for r in newsroom.relevant_news(spark, sf001).collect())
+    assert have == want
+    ranks = sorted(r.rank for r in newsroom.relevant_news(spark, sf001).collect())
+    assert ranks == list(range(1, len(want) + 1))
+    want = sorted((r["link"], r["fetched_at"]) for r in news if "PLZHOT000013" in r["company_isins"])
+    have = sorted((r.link, r.fetched_at) for r in newsroom.news_for_company(spark, sf001).collect())
+    assert have == want
