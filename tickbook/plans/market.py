@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tickbook.functions.periods import period_start
 from tickbook.functions.sizing import broadcast_if_small
 from tickbook.operators import bars, changes, companies, rankings, ticks
+from tickbook.session import fresh_dir
+from tickbook.sources import sinks
 from tickbook.sources.tables import Tables
 
 
@@ -136,9 +138,13 @@ def company_directory(spark: SparkSession, root: str) -> DataFrame:
     return companies.company_directory(Tables(spark, root).companies)
 
 
-def validate_records(spark: SparkSession, root: str) -> DataFrame:
-    """Profile rows with the rules each breaks (see ``sinks.split_valid`` for the write)."""
-    return companies.validate_companies(Tables(spark, root).companies)
+def validate_records(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Profile rows with the rules each breaks, written as ``store/valid`` and
+    ``store/quarantine`` (rows with their reasons) and read back from both."""
+    store = store or fresh_dir(spark, "validated-companies")
+    checked = companies.validate_companies(Tables(spark, root).companies)
+    sinks.write_split(checked, "valid", f"{store}/valid", f"{store}/quarantine")
+    return spark.read.parquet(f"{store}/valid").unionByName(spark.read.parquet(f"{store}/quarantine"))
 
 
 def company_series(spark: SparkSession, root: str, ticker: str = "GMX", period: str = "3M") -> DataFrame:
