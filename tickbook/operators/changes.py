@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.checks import parse_iso_day
 from tickbook.functions.numbers import is_rise, pct_change
+from tickbook.functions.ranking import rank_rows
 from tickbook.operators.bars import daily_history
 
 
@@ -58,9 +59,9 @@ def fx_changes(fx_rates: DataFrame, rate_type: str = "A") -> DataFrame:
 
 
 def ranked_fx_changes(fx_rates: DataFrame, rate_type: str = "A") -> DataFrame:
-    out = fx_changes(fx_rates, rate_type)
-    rank = F.row_number().over(Window.orderBy(F.desc("effective_date"), "code"))
-    return out.withColumn("rank", rank).select(
+    """fx_changes ranked newest first, then by code (a distributed global rank)."""
+    out = rank_rows(fx_changes(fx_rates, rate_type), [F.col("effective_date").desc(), F.col("code").asc()])
+    return out.select(
         "effective_date", "code", "currency", "mid", "prev_mid", "is_rise", "change", "rank"
     )
 

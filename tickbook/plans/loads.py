@@ -56,7 +56,7 @@ def ingest_ticks(spark: SparkSession, landed: DataFrame, store: str, tz: str = M
     kept = (stored.join(days, "date", "left_semi")
             .join(pairs, ["isin", "date"], "left_anti")
             .select(*rows.columns))
-    sinks.replace_partitions(rows.unionByName(kept), path, ["date"])
+    sinks.replace_partitions(rows.unionByName(kept), path, ["date"], balance=True)
     sinks.append_quarantine(bad, f"{store}/quarantine")
     return read_optional(spark, path, TICKS_SCHEMA).join(days, "date", "left_semi")
 
@@ -206,7 +206,8 @@ def append_news(landed: DataFrame, aliases: DataFrame, store: str) -> DataFrame:
     """Upserts feed items into ``store/news`` by (date, source, link); stored rows win."""
     rows, bad = news_batch(landed, aliases)
     sinks.append_quarantine(bad, f"{store}/quarantine")
-    out = sinks.append_new_keys(rows, f"{store}/news", ["date", "source", "link"], ["date"], NEWS_SCHEMA)
+    out = sinks.append_new_keys(rows, f"{store}/news", ["date", "source", "link"], ["date"], NEWS_SCHEMA,
+                                balance=True)
     return out.select("title", "link", "date", "summary", "company_isins", "source", "published_at", "fetched_at")
 
 
@@ -243,7 +244,7 @@ def retag_news(spark: SparkSession, news_path: str, aliases: DataFrame) -> DataF
     stored = spark.read.parquet(news_path)
     cols = [c for c in stored.columns if c != "company_isins"]
     tagged = tag_companies(stored.select(*cols), aliases)
-    sinks.replace_partitions(tagged, news_path, ["date"])
+    sinks.replace_partitions(tagged, news_path, ["date"], balance=True)
     return spark.read.parquet(news_path)
 
 

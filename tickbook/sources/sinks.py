@@ -20,6 +20,15 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Clusters rows by the output partition columns before a partitioned write.
+
+    The rebalance hint lets adaptive execution merge small pieces and split a skewed
+    partition value (a hot day) into several files of the advisory size.
+    """
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
+
+
 def export_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Writes every row of ``df`` to ``path`` as Parquet or JSON, replacing what was there,
     and returns the rows read back. Safe when ``df`` reads from ``path`` itself."""
@@ -30,9 +39,15 @@ def export_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.schema(schema).format(fmt).load(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replaces exactly the partitions present in ``df`` (dynamic overwrite); others stay."""
-    (_materialized(df).write.mode("overwrite")
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], balance: bool = False) -> None:
+    """Replaces exactly the partitions present in ``df`` (dynamic overwrite); others stay.
+
+    ``balance`` rebalances rows by partition value first; use it for tables that grow with
+    the data (ticks, news), where unbalanced writes would leave tasks x days small files.
+    """
+    staged = _materialized(df)
+    out = _balanced(staged, partition_cols) if balance else staged
+    (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
@@ -48,7 +63,7 @@ def new_keys_only(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFr
 
 
 def append_new_keys(batch: DataFrame, path: str, key: list[str], partition_cols: list[str],
-                    schema: str) -> DataFrame:
+                    schema: str, balance: bool = False) -> DataFrame:
     """Appends the batch rows whose key is not stored at ``path`` and returns them.
 
     Running it again with the same batch appends nothing: the stored row wins.
@@ -56,7 +71,8 @@ def append_new_keys(batch: DataFrame, path: str, key: list[str], partition_cols:
     spark = batch.sparkSession
     stored = read_optional(spark, path, schema)
     fresh = _materialized(new_keys_only(batch, stored, key))
-    fresh.write.mode("append").partitionBy(*partition_cols).parquet(path)
+    (_balanced(fresh, partition_cols) if balance else fresh).write.mode("append").partitionBy(
+        *partition_cols).parquet(path)
     return fresh
 
 
