@@ -56,8 +56,18 @@ def _null_safe_key(left: DataFrame, right: DataFrame, key: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in key])
 
 
-def new_keys_only(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose key (nulls compared as values) is not stored yet."""
+def new_keys_only(batch: DataFrame, stored: DataFrame, key: list[str],
+                  partition_cols: list[str] | None = None) -> DataFrame:
+    """Rows of ``batch`` whose key (nulls compared as values) is not stored yet.
+
+    When the key includes the table's partition columns, the stored side is first
+    restricted to the partitions the batch touches (a semi-join on the partition columns,
+    which Spark executes as dynamic partition pruning), so a load reads only those
+    partitions of its history.
+    """
+    parts = [c for c in (partition_cols or []) if c in key]
+    if parts:
+        stored = stored.join(batch.select(*parts).distinct(), parts, "left_semi")
     s = stored.select(*key).distinct()
     return batch.join(s, _null_safe_key(batch, s, key), "left_anti")
 
@@ -70,7 +80,7 @@ def append_new_keys(batch: DataFrame, path: str, key: list[str], partition_cols:
     """
     spark = batch.sparkSession
     stored = read_optional(spark, path, schema)
-    fresh = _materialized(new_keys_only(batch, stored, key))
+    fresh = _materialized(new_keys_only(batch, stored, key, partition_cols))
     (_balanced(fresh, partition_cols) if balance else fresh).write.mode("append").partitionBy(
         *partition_cols).parquet(path)
     return fresh
