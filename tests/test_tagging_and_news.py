@@ -127,3 +127,18 @@ def test_relevant_news_and_company_filter_equal_restatement(spark, sf001):
     want = sorted((r["link"], r["fetched_at"]) for r in news if "PLZHOT000013" in r["company_isins"])
     have = sorted((r.link, r.fetched_at) for r in newsroom.news_for_company(spark, sf001).collect())
     assert have == want
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_PIECES = ["Orlen", "orlenu", "ORL", "Żabka", "żabki", "Dino", "Dinozaur", "Orange", "Orange Polska",
+           "S.A.", "C++", " ", ",", "-", "_", "9", "ą", "ę", "x", " ", "\n"]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(_PIECES), max_size=12).map("".join), min_size=1, max_size=8))
+def test_tagging_equals_scan_on_generated_text(spark, texts):
+    al = spark.createDataFrame(ALIASES, "phrase string, isin string, priority long")
+    got = {r.link: list(r.company_isins) for r in tag_companies(_news(spark, texts), al).collect()}
+    assert got == {f"l{i}": brute.tag_text(t, ALIASES) for i, t in enumerate(texts)}

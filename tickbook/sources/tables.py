@@ -53,7 +53,9 @@ def scan_table(df: DataFrame, predicate=None, columns: list[str] | None = None,
     plus ``source_file``, the data file each row came from."""
     out = df
     if with_source_file:
-        out = out.withColumn("source_file", F.col("_metadata.file_path"))
+        # Local files are reported as plain paths; other file systems keep their URI.
+        path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?(?=/)", "")
+        out = out.withColumn("source_file", path)
     if predicate is not None:
         out = out.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
     if columns is not None:
