@@ -19,6 +19,7 @@ from tickbook.session import fresh_dir
 from tickbook.sources import charts, feeds, pages, payloads, rates, sinks
 from tickbook.sources.tables import Tables, read_optional
 
+TICK_COLUMNS = ("isin", "datetime", "seq", "price", "open", "high", "low", "close", "volume", "fetched_at", "date")
 TICKS_SCHEMA = ("isin string, datetime timestamp, seq bigint, price double, open double, high double, "
                 "low double, close double, volume bigint, fetched_at timestamp, date date")
 SEED_SCHEMA = ("isin string, datetime timestamp, date date, open double, high double, low double, "
@@ -26,9 +27,8 @@ SEED_SCHEMA = ("isin string, datetime timestamp, date date, open double, high do
 COMPANY_SCHEMA = ("company_isin string, listed_since string, name string, ticker string, full_name string, "
                   "headquarters_address string, voivodeship string, website string, description string, "
                   "sector string, snapshot_ts timestamp, date date")
-FX_SCHEMA = ("table_no string, effective_date date, trading_date date, code string, currency string, "
-             "mid double, bid double, ask double, rate_type string")
-GOLD_SCHEMA = "date string, price double"
+FX_SCHEMA = rates.FX_STORE_SCHEMA
+GOLD_SCHEMA = rates.GOLD_STORE_SCHEMA
 NEWS_SCHEMA = ("title string, link string, summary string, company_isins array<string>, source string, "
                "published_at timestamp, fetched_at timestamp, date date")
 BARS_SCHEMA = "isin string, open double, high double, low double, close double, volume bigint, date date"
@@ -47,7 +47,7 @@ def ingest_ticks(spark: SparkSession, landed: DataFrame, store: str, tz: str = M
     """
     counted = payloads.newest_per_day(payloads.of_kind(landed, "chart_intraday"), tz)
     rows, bad = charts.intraday_points(counted, tz)
-    rows = rows.select(*[c.split()[0] for c in TICKS_SCHEMA.split(", ")])
+    rows = rows.select(*TICK_COLUMNS)
     path = f"{store}/ticks"
     stored = read_optional(spark, path, TICKS_SCHEMA)
     rows = rows.checkpoint(eager=True)

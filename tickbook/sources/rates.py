@@ -18,6 +18,10 @@ RATES_SCHEMA = (
     "rates: array<struct<currency: string, code: string, mid: double, bid: double, ask: double>>>>"
 )
 FX_COLUMNS = ("rate_type", "table_no", "effective_date", "trading_date", "code", "currency", "mid", "bid", "ask")
+# Stored layouts: rate history partitioned by rate_type; gold history with its text date.
+FX_STORE_SCHEMA = ("table_no string, effective_date date, trading_date date, code string, currency string, "
+                   "mid double, bid double, ask double, rate_type string")
+GOLD_STORE_SCHEMA = "date string, price double"
 
 
 def _json_problem(parsed: Column) -> Column:
