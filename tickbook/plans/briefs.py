@@ -78,8 +78,12 @@ def summarize_briefs(brief: DataFrame, summarize: Callable[[pd.Series], pd.Serie
 
 
 def append_summaries(summaries: DataFrame, path: str) -> None:
-    """Appends summaries under year and month partitions (the store keeps every run)."""
-    summaries.write.mode("append").partitionBy("year", "month").parquet(path)
+    """Appends summaries under year and month partitions (the store keeps every run).
+
+    Summaries are one short row per day, so rows are clustered by month first: one file
+    per month partition instead of one per task and month.
+    """
+    summaries.repartition("year", "month").write.mode("append").partitionBy("year", "month").parquet(path)
 
 
 def write_daily_summary(spark: SparkSession, root: str, store: str | None = None,

@@ -78,7 +78,7 @@ def ingest_price_history(spark: SparkSession, landed: DataFrame, store: str, tz:
     counted = payloads.newest_per_day(payloads.of_kind(landed, "chart_history"), tz, "snapshot_date")
     rows, bad = charts.history_points(counted, tz)
     path = f"{store}/seed_bars"
-    sinks.replace_partitions(rows, path, ["snapshot_date"])
+    sinks.replace_partitions(rows, path, ["snapshot_date"], cluster=True)
     sinks.append_quarantine(bad, f"{store}/quarantine")
     days = rows.select("snapshot_date").distinct()
     return read_optional(spark, path, SEED_SCHEMA).join(days, "snapshot_date", "left_semi")
@@ -128,7 +128,7 @@ def load_company_profiles(spark: SparkSession, root: str, store: str | None = No
     store = _store(spark, store, "company-store")
     rows, bad = company_snapshot(Tables(spark, root).payloads)
     path = f"{store}/companies"
-    sinks.replace_partitions(rows, path, ["date"])
+    sinks.replace_partitions(rows, path, ["date"], cluster=True)
     sinks.append_quarantine(bad, f"{store}/quarantine")
     days = rows.select("date").distinct()
     out = read_optional(spark, path, COMPANY_SCHEMA).join(days, "date", "left_semi")
@@ -149,7 +149,7 @@ def append_fx_rates(landed: DataFrame, store: str) -> DataFrame:
     rows, bad = fx_batch(landed)
     sinks.append_quarantine(bad, f"{store}/quarantine")
     out = sinks.append_new_keys(rows, f"{store}/fx_rates", ["rate_type", "effective_date", "code"],
-                                ["rate_type"], FX_SCHEMA)
+                                ["rate_type"], FX_SCHEMA, cluster=True)
     return out.select(*rates.FX_COLUMNS)
 
 
@@ -163,7 +163,7 @@ def backfill_fx_rates(spark: SparkSession, root: str, rate_type: str = "A", stor
     rows = rows.withColumn("rate_type", F.lit(rate_type))
     rebuilt = rates.newest_per_key(rows, ["rate_type", "effective_date", "code"], rates.FX_COLUMNS)
     path = f"{store}/fx_rates"
-    sinks.replace_partitions(rebuilt, path, ["rate_type"])
+    sinks.replace_partitions(rebuilt, path, ["rate_type"], cluster=True)
     sinks.append_quarantine(bad, f"{store}/quarantine")
     out = read_optional(spark, path, FX_SCHEMA).where(F.col("rate_type") == rate_type)
     return out.select(*rates.FX_COLUMNS)
@@ -223,7 +223,7 @@ def refresh_bars(ticks: DataFrame, since, store: str) -> DataFrame:
     days = fresh.select("date").distinct()
     kept = (stored.join(days, "date", "left_semi")
             .join(fresh.select("isin", "date"), ["isin", "date"], "left_anti"))
-    sinks.replace_partitions(fresh.unionByName(kept.select(*fresh.columns)), path, ["date"])
+    sinks.replace_partitions(fresh.unionByName(kept.select(*fresh.columns)), path, ["date"], cluster=True)
     return fresh
 
 

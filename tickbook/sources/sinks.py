@@ -39,14 +39,21 @@ def export_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.schema(schema).format(fmt).load(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], balance: bool = False) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], balance: bool = False,
+                       cluster: bool = False) -> None:
     """Replaces exactly the partitions present in ``df`` (dynamic overwrite); others stay.
 
     ``balance`` rebalances rows by partition value first; use it for tables that grow with
     the data (ticks, news), where unbalanced writes would leave tasks x days small files.
+    ``cluster`` hashes rows to one task per partition value; use it for small derived
+    tables (a few rows per partition), which then get one file per partition.
     """
     staged = _materialized(df)
-    out = _balanced(staged, partition_cols) if balance else staged
+    out = staged
+    if balance:
+        out = _balanced(staged, partition_cols)
+    elif cluster and partition_cols:
+        out = staged.repartition(*partition_cols)
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
@@ -73,7 +80,7 @@ def new_keys_only(batch: DataFrame, stored: DataFrame, key: list[str],
 
 
 def append_new_keys(batch: DataFrame, path: str, key: list[str], partition_cols: list[str],
-                    schema: str, balance: bool = False) -> DataFrame:
+                    schema: str, balance: bool = False, cluster: bool = False) -> DataFrame:
     """Appends the batch rows whose key is not stored at ``path`` and returns them.
 
     Running it again with the same batch appends nothing: the stored row wins.
@@ -81,8 +88,12 @@ def append_new_keys(batch: DataFrame, path: str, key: list[str], partition_cols:
     spark = batch.sparkSession
     stored = read_optional(spark, path, schema)
     fresh = _materialized(new_keys_only(batch, stored, key, partition_cols))
-    (_balanced(fresh, partition_cols) if balance else fresh).write.mode("append").partitionBy(
-        *partition_cols).parquet(path)
+    out = fresh
+    if balance:
+        out = _balanced(fresh, partition_cols)
+    elif cluster and partition_cols:
+        out = fresh.repartition(*partition_cols)
+    out.write.mode("append").partitionBy(*partition_cols).parquet(path)
     return fresh
 
 
