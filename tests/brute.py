@@ -232,3 +232,70 @@ def gold_rows(rows):
             price = _num(vals[1]) if len(vals) > 1 else None
             out.append((day, price, r["fetched_at"], r["body"]))
     return out
+
+
+class _Rows(_HTMLParser):
+    """Collects the text of td cells per tr."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=False)
+        self.rows, self.cells, self.cell, self.skip = [], None, None, 0
+
+    def handle_starttag(self, tag, attrs):
+        if tag in ("script", "style"):
+            self.skip += 1
+        elif tag == "tr":
+            self.cells = []
+        elif tag == "td" and self.cells is not None:
+            self.cell = []
+
+    def handle_endtag(self, tag):
+        if tag in ("script", "style") and self.skip:
+            self.skip -= 1
+        elif tag == "td" and self.cell is not None:
+            self.cells.append("".join(self.cell))
+            self.cell = None
+        elif tag == "tr" and self.cells is not None:
+            self.rows.append(self.cells)
+            self.cells = None
+
+    def handle_data(self, data):
+        if self.cell is not None and not self.skip:
+            self.cell.append(data)
+
+    def handle_entityref(self, name):
+        self.handle_data(f"&{name};")
+
+    def handle_charref(self, name):
+        self.handle_data(f"&#{name};")
+
+
+def member_rows(rows):
+    """(page, fetched_at, isin, valid) of index member pages: second data cell of each row."""
+    out = set()
+    for r in rows:
+        if r["kind"] != "index_members":
+            continue
+        p = _Rows()
+        p.feed(r["body"])
+        for cells in p.rows:
+            if len(cells) >= 2:
+                v = cells[1].strip().upper()
+                out.add((r["key"], r["fetched_at"], v, bool(_ISIN.fullmatch(v))))
+    return sorted(out)
+
+
+def index_levels(rows):
+    out = []
+    for (key, _day), r in counted_payloads(rows, "index_chart").items():
+        try:
+            arr = _json.loads(r["body"])
+        except ValueError:
+            continue
+        if not isinstance(arr, list) or not arr or not isinstance(arr[0], dict) or arr[0].get("data") is None:
+            continue
+        for i, p in enumerate(arr[0]["data"]):
+            t = p.get("t")
+            out.append((key, None if t is None else _dt.datetime.fromtimestamp(t, _dt.timezone.utc).replace(tzinfo=None),
+                        i, _num(p.get("p"))))
+    return sorted(out, key=repr)
