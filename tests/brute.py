@@ -47,7 +47,6 @@ def has_keyword(text: str | None, keywords) -> bool:
 # --- payload restatements -------------------------------------------------------------
 
 import datetime as _dt
-import html as _html
 import json as _json
 import re as _re
 import xml.etree.ElementTree as _ET

@@ -30,12 +30,6 @@ def local_day(ts: str | Column, tz: str = MARKET_TZ) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def local_minutes_of_day(ts: str | Column, tz: str = MARKET_TZ) -> Column:
-    """Minutes since local midnight of the instant in ``tz``."""
-    micros = F.unix_micros(local_wall(ts, tz))
-    return F.floor(F.pmod(micros, F.lit(_MICROS_PER_DAY)) / F.lit(60_000_000)).cast("int")
-
-
 def local_time_to_instant(day: Column, hour: Column, minute: Column, tz: str = MARKET_TZ) -> Column:
     """Instant of the wall-clock time ``day hour:minute`` in ``tz``."""
     wall = F.make_timestamp(
@@ -59,8 +53,3 @@ def utc_instant(value) -> Column:
         has_zone = text.endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0
         return F.lit(text if has_zone else text + "Z").cast("timestamp")
     return F.lit(value)
-
-
-def day_start_instant(day: Column, tz: str = MARKET_TZ) -> Column:
-    """Instant at which the calendar day ``day`` starts in ``tz``."""
-    return local_time_to_instant(day, F.lit(0), F.lit(0), tz)

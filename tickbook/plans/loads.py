@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbook.functions.timecols import MARKET_TZ, day_start_instant, local_day
+from tickbook.functions.timecols import MARKET_TZ, local_day
 from tickbook.operators.bars import touched_daily_bars
 from tickbook.operators.tagging import tag_companies
 from tickbook.session import fresh_dir
@@ -106,14 +106,16 @@ def company_snapshot(landed: DataFrame, tz: str = MARKET_TZ) -> tuple[DataFrame,
         F.col("isin").alias("body"))
     snap = (members.where(F.col("valid")).groupBy("isin", "date")
             .agg(F.max("fetched_at").alias("snapshot_ts")))
-    day_end = day_start_instant(F.date_add("date", 1), tz)
-    # Profile pages per ISIN are few (one per refresh), so the as-of pick is a join on the
-    # ISIN with a time condition, then a grouped max.
+    # Profile pages are first reduced to the newest page per (ISIN, kind, market day), with
+    # partial aggregation, so however often a page is refetched the as-of join below pairs
+    # each snapshot day only with calendar days: "fetched no later than the end of the
+    # snapshot day" is "fetched on a market day on or before it".
     kinds = ("profile_info", "profile_sector", "profile_description")
-    prof = landed.where(F.col("kind").isin(*kinds)).select(
-        F.col("key").alias("isin"), "kind", "fetched_at", "body")
-    cand = snap.select("isin", "date", day_end.alias("_end")).join(prof, "isin")
-    cand = cand.where(F.col("fetched_at") < F.col("_end"))
+    prof = landed.where(F.col("kind").isin(*kinds)).groupBy(
+        F.col("key").alias("isin"), "kind", local_day("fetched_at", tz).alias("page_day")).agg(
+        F.max_by("body", F.struct("fetched_at", "body")).alias("body"),
+        F.max("fetched_at").alias("fetched_at"))
+    cand = snap.select("isin", "date").join(prof, "isin").where(F.col("page_day") <= F.col("date"))
     newest = cand.groupBy("isin", "date").agg(*[
         F.max_by("body", F.when(F.col("kind") == k, F.struct("fetched_at", "body"))).alias(k)
         for k in kinds])
