@@ -1,4 +1,4 @@
-"""The reference application's own unit cases, restated on the Spark operators."""
+"""Small hand-made cases for movers, gold and currency changes, and record checks."""
 
 import datetime as dt
 
