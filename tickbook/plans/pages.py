@@ -19,6 +19,11 @@ def index_members(spark: SparkSession, root: str) -> DataFrame:
     return pages.member_rows(payloads.of_kind(Tables(spark, root).payloads, "index_members"))
 
 
+def index_membership_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Instruments that joined or left each index member page between consecutive fetches."""
+    return pages.membership_changes(index_members(spark, root))
+
+
 def extract_articles(spark: SparkSession, root: str) -> DataFrame:
     """Title, date text and body text of landed article pages, by site layout."""
     return pages.extract_articles(payloads.of_kind(Tables(spark, root).payloads, "article"))

@@ -7,7 +7,7 @@ site layouts are parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions.checks import is_isin
@@ -57,6 +57,26 @@ def member_rows(pages: DataFrame) -> DataFrame:
     return out.withColumn("valid", F.coalesce(is_isin(F.col("isin")), F.lit(False)))
 
 
+def membership_changes(members: DataFrame) -> DataFrame:
+    """(page, fetched_at, previous_fetch, isin, change): instruments that 'joined' or 'left'
+    a page's list since that page's previous fetch (the first fetch lists all as joined).
+
+    ``members`` is ``member_rows`` output; only well-formed ISINs count. Both directions are
+    anti-joins between consecutive fetches of a page, so no member list is collected.
+    """
+    valid = members.where(F.col("valid")).select("page", "fetched_at", "isin").distinct()
+    fetches = members.select("page", "fetched_at").distinct()
+    prev = F.lag("fetched_at").over(Window.partitionBy("page").orderBy("fetched_at"))
+    steps = fetches.withColumn("previous_fetch", prev)
+    now = valid.join(steps, ["page", "fetched_at"])
+    before = valid.select("page", F.col("fetched_at").alias("previous_fetch"), "isin")
+    joined = now.join(before, ["page", "previous_fetch", "isin"], "left_anti").withColumn("change", F.lit("joined"))
+    left = (steps.join(before, ["page", "previous_fetch"])
+            .join(valid, ["page", "fetched_at", "isin"], "left_anti").withColumn("change", F.lit("left")))
+    cols = ["page", "fetched_at", "previous_fetch", "isin", "change"]
+    return joined.select(*cols).unionByName(left.select(*cols))
+
+
 def labelled_values(html: Column) -> Column:
     """Array of (label, value) structs pairing th and td cells by position (as text)."""
     ths = F.transform(_elements(html, "th"), lambda x: html_text(x))
