@@ -142,3 +142,20 @@ def test_tagging_equals_scan_on_generated_text(spark, texts):
     al = spark.createDataFrame(ALIASES, "phrase string, isin string, priority long")
     got = {r.link: list(r.company_isins) for r in tag_companies(_news(spark, texts), al).collect()}
     assert got == {f"l{i}": brute.tag_text(t, ALIASES) for i, t in enumerate(texts)}
+
+
+def test_unknown_source_means_all_sources(spark, sf001):
+    everything = newsroom.news_today(spark, sf001, as_of="2026-12-01")
+    unknown = newsroom.news_today(spark, sf001, as_of="2026-12-01", source="no-such-site")
+    one = newsroom.news_today(spark, sf001, as_of="2026-12-01", source="finanse24")
+    assert sorted(everything.collect()) == sorted(unknown.collect())
+    assert 0 < one.count() < everything.count()
+    assert {r.source for r in one.collect()} == {"finanse24"}
+
+
+def test_scan_news_company_filters(spark, sf001):
+    tagged = newsroom.scan_news(spark, sf001, date_from=None, isin="PLZHOT000013").collect()
+    assert tagged and all("PLZHOT000013" in r.company_isins for r in tagged)
+    only = newsroom.scan_news(spark, sf001, date_from=None, only_isin=True).collect()
+    assert only and all(len(r.company_isins) > 0 for r in only)
+    assert sorted(r.rank for r in only) == list(range(1, len(only) + 1))
