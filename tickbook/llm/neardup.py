@@ -110,7 +110,7 @@ def _family_links(source: DataFrame, families: DataFrame, similarity: float) ->
 
     counts = families.groupBy("component").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"))
     members = families.join(counts, "component").withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int"))
-    sets = map_texts(source.join(members, "id"), pack, "shingles binary", drop_text=True)
+    sets = map_texts(source.join(members.hint("merge"), "id"), pack, "shingles binary", drop_text=True)
     dealt = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
         "id", "component", "slice", "shingles", F.least("slice", "other").alias("i"), F.greatest("slice", "other").alias("j"))
     share = F.pmod(F.xxhash64("component", "i", "j"), F.lit(8 * partitions(source.sparkSession)))
