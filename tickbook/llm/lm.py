@@ -26,7 +26,7 @@ TYPES = 1 + WORD_TYPES + ENDING_TYPES
 """Type 0 is the end of a text, then come frequent words, then endings."""
 CLASSES = 64
 FREQUENT = 1 << 18
-"""Words whose counts every task gets (4 MB); the counts of all others are joined."""
+"""At most so many words' counts go to every task (4 MB); the counts of all others are joined."""
 FLUSH = 1 << 21
 
 N_TOKENS, N_KNOWN, COUNT_LOGS, CLASS_LOGS = range(4)
@@ -198,6 +198,21 @@ def fit(docs: DataFrame, text: str = "text") -> ClassModel:
     return ClassModel(counts, (total or 0) + texts, distinct + (texts > 0), texts, words, classes, next_class, within)
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and counts of all words above the lowest count that leaves ``most`` or fewer."""
+    level = F.floor(F.log2("n") * 64)
+    least, held = 1 << 30, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), key=lambda r: -r.level):
+        held += row["count"]
+        if held > most:
+            break
+        least = row.level
+    top = counts.where(level >= least).select("word", "n").toPandas()
+    words = top.word.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return words[order], top.n.to_numpy(np.int64)[order]
+
+
 def score_texts(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probabilities of whole texts: (key, n_tokens, n_known, train_tokens, base_score, score).
 
@@ -206,9 +221,8 @@ def score_texts(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: s
     ``key`` must be unique.
     """
     spark = docs.sparkSession
-    top = model.counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toPandas()
-    order = np.argsort(top.word.to_numpy().view(np.uint64))
-    shared = spark.sparkContext.broadcast((top.word.to_numpy().view(np.uint64)[order], np.log10(top.n.to_numpy()[order] + 1.0)))
+    known_words, known_counts = frequent_words(model.counts)
+    shared = spark.sparkContext.broadcast((known_words, np.log10(known_counts + 1.0)))
     words, classes, next_class, within, texts = model.words, model.classes, model.next_class.reshape(-1), model.within, model.texts
 
     def score(given):
