@@ -1,76 +1,61 @@
-"""Small hand-made cases for movers, gold and currency changes, and record checks."""
+"""Changes of closes, gold and currencies, and record checks, on rows made up for the test."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickbook.operators.changes import close_changes, fx_changes, gold_changes
 from tickbook.operators.companies import validate_companies
 
-D = dt.date
+MON, TUE, THU = dt.date(2026, 3, 2), dt.date(2026, 3, 3), dt.date(2026, 3, 5)
 
 
-def test_stock_performance_one_gainer_one_loser(spark):
+def test_close_changes_use_each_instruments_own_previous_day(spark):
     closes = spark.createDataFrame(
-        [("PLPKO0000016", D(2025, 11, 6), 100.0), ("PLPKO0000016", D(2025, 11, 7), 115.0),
-         ("PLPZU0000011", D(2025, 11, 6), 80.0), ("PLPZU0000011", D(2025, 11, 7), 70.0)],
+        [("PLTEST0000A1", MON, 12.5), ("PLTEST0000A1", THU, 13.0), ("PLTEST0000B2", TUE, 64.0),
+         ("PLTEST0000B2", THU, 48.0), ("PLTEST0000C3", MON, 0.0), ("PLTEST0000C3", TUE, 7.0)],
         "isin string, date date, close double")
-    ch = close_changes(closes).where(F.col("date") == D(2025, 11, 7))
-    kind = F.when(F.col("change") > 0, "gainer").otherwise("loser")
-    got = {r.isin: (r.close, r.prev_close, r.change, r.type)
-           for r in ch.withColumn("type", kind).collect()}
-    assert got == {"PLPKO0000016": (115.0, 100.0, 15.0, "gainer"),
-                   "PLPZU0000011": (70.0, 80.0, -12.5, "loser")}
+    got = {(r.isin, r.date): (r.prev_close, r.change) for r in close_changes(closes).collect()}
+    assert got == {
+        ("PLTEST0000A1", MON): (None, None), ("PLTEST0000A1", THU): (12.5, 4.0),
+        ("PLTEST0000B2", TUE): (None, None), ("PLTEST0000B2", THU): (64.0, -25.0),
+        ("PLTEST0000C3", MON): (None, None), ("PLTEST0000C3", TUE): (0.0, None)}
 
 
-def test_gold_changes_newest_first_with_null_first_day(spark):
-    gold = spark.createDataFrame(
-        [("2025-11-05", 400.0), ("2025-11-06", 420.0), ("2025-11-07", 378.0)], "date string, price double")
+@pytest.fixture
+def gold(spark):
+    return spark.createDataFrame(
+        [("2026-03-05", 256.0), ("2026-03-02", 320.0), ("2026-03-03", 320.0), ("2026-03-03", 320.0), ("soon", 1.0)],
+        "date string, price double")
+
+
+def test_gold_days_are_ranked_and_repeats_count_once(gold):
     rows = gold_changes(gold).orderBy("rank").collect()
-    assert [(r.date, r.price, r.prev_price, r.change) for r in rows] == [
-        (D(2025, 11, 7), 378.0, 420.0, -10.0),
-        (D(2025, 11, 6), 420.0, 400.0, 5.0),
-        (D(2025, 11, 5), 400.0, None, None),
-    ]
-    assert rows[-1].is_rise is False
+    assert [(r.date, r.prev_price, r.change, r.is_rise) for r in rows] == [
+        (THU, 320.0, -20.0, False), (TUE, 320.0, 0.0, False), (MON, None, None, False)]
 
 
-def test_gold_limit_applies_after_the_lag(spark):
-    gold = spark.createDataFrame(
-        [("2025-11-05", 400.0), ("2025-11-06", 420.0), ("2025-11-07", 378.0)], "date string, price double")
-    rows = gold_changes(gold, limit=1).collect()
-    assert [(r.date, r.prev_price) for r in rows] == [(D(2025, 11, 7), 420.0)]
+def test_a_limit_keeps_the_previous_price_of_the_last_row(gold):
+    assert [(r.rank, r.prev_price) for r in gold_changes(gold, limit=2).orderBy("rank").collect()] == [(1, 320.0), (2, 320.0)]
 
 
-def test_currency_changes_per_code_rounded(spark):
+def test_currency_changes_round_to_four_places(spark):
     fx = spark.createDataFrame(
-        [("A", D(2020, 11, 6), "CHF", "frank", 5.0), ("A", D(2020, 11, 6), "USD", "dolar", 4.0),
-         ("A", D(2020, 11, 7), "CHF", "frank", 4.5), ("A", D(2020, 11, 7), "USD", "dolar", 4.4)],
+        [("A", MON, "NOK", "korona", 0.36), ("A", THU, "NOK", "korona", 0.37), ("A", TUE, "SEK", "korona", 0.4),
+         ("A", THU, "SEK", "korona", 0.39), ("B", TUE, "NOK", "korona", 9.0)],
         "rate_type string, effective_date date, code string, currency string, mid double")
-    rows = fx_changes(fx).orderBy(F.desc("effective_date"), "code").collect()
-    assert [(r.effective_date, r.code, r.mid, r.prev_mid, r.change) for r in rows] == [
-        (D(2020, 11, 7), "CHF", 4.5, 5.0, -10.0),
-        (D(2020, 11, 7), "USD", 4.4, 4.0, 10.0),
-        (D(2020, 11, 6), "CHF", 5.0, None, None),
-        (D(2020, 11, 6), "USD", 4.0, None, None),
-    ]
-
-
-def _validate(spark, isin, listed):
-    df = spark.createDataFrame([(isin, listed, D(2025, 1, 1), dt.datetime(2025, 1, 1))],
-                               "company_isin string, listed_since string, date date, snapshot_ts timestamp")
-    return validate_companies(df).first()
-
-
-def test_isin_format(spark):
-    assert _validate(spark, "PLPKN0000018", None).valid
-    assert _validate(spark, "LU2237380790", None).valid
-    assert _validate(spark, "110000000018", None).errors == ["isin"]
-    assert _validate(spark, "ABC11", None).errors == ["isin"]
-
-
-def test_date_format(spark):
-    assert _validate(spark, None, "2023-01-01").valid
-    for bad in ("20 czerwca 2025", "20-12-2025", "2025/11/10", "2025-02-30", "2025-2-03", "2023-01-01\n"):
-        assert _validate(spark, None, bad).errors == ["date"], bad
-    assert _validate(spark, "bad", "bad").errors == ["isin", "date"]
+    got = {(r.code, r.effective_date): r.change for r in fx_changes(fx).collect()}
+    assert got == {("NOK", MON): None, ("NOK", THU): 2.7778, ("SEK", TUE): None, ("SEK", THU): -2.5}
+
+
+@pytest.mark.parametrize("isin, listed, errors", [
+    ("PLTEST0000A1", "1999-12-31", []), ("XS00AB34CD56", None, []), (None, "2024-02-29", []),
+    ("pltest0000a1", None, ["isin"]), ("PLTEST0000A", None, ["isin"]), ("P1TEST0000A1", None, ["isin"]),
+    (None, "2023-02-29", ["date"]), (None, "31.12.1999", ["date"]), (None, " 1999-12-31", ["date"]), ("?", "?", ["isin", "date"])])
+def test_profile_rules(spark, isin, listed, errors):
+    row = spark.range(1).select(
+        F.lit(isin).cast("string").alias("company_isin"), F.lit(listed).cast("string").alias("listed_since"),
+        F.lit(MON).alias("date"), F.current_timestamp().alias("snapshot_ts"))
+    found = validate_companies(row).first()
+    assert found.valid == (not errors) and list(found.errors or []) == errors

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions.numbers import fixed, pct_change
-from tickbook.functions.sizing import broadcast_if_small
 from tickbook.operators.bars import daily_history
 from tickbook.operators.changes import fx_changes, gold_changes
 from tickbook.operators.companies import latest_company_snapshot
@@ -62,7 +61,7 @@ def movers_digest(ticks: DataFrame, seed_bars: DataFrame, companies: DataFrame)
     closes = daily_history(ticks, seed_bars).select("isin", "date", "close")
     w = Window.partitionBy("isin").orderBy("date")
     ch = closes.withColumn("change", pct_change(F.col("close"), F.lag("close").over(w)))
-    names = broadcast_if_small(
+    names = (
         latest_company_snapshot(companies).select(F.col("company_isin").alias("isin"), "name"))
     rows = ch.join(names, "isin").where(F.col("close").isNotNull() & F.col("change").isNotNull())
     lines = rows.select(

@@ -39,18 +39,24 @@ def newest_first() -> list[Column]:
     return [F.col("date").desc(), F.col("published_at").desc_nulls_last(), F.col("link").asc()]
 
 
-def only_source(news: DataFrame, source: str | None) -> DataFrame:
-    """Rows of ``source``; a null or unknown source keeps every source."""
+def only_source(rows: DataFrame, source: str | None, stored: DataFrame) -> DataFrame:
+    """Rows of ``source``; a source that is null or unknown in all ``stored`` news keeps every row."""
     if source is None:
-        return news
+        return rows
     hit = F.col("source") == source
-    known = news.where(hit).select(F.lit(1)).limit(1).exists()
-    return news.where(hit | ~known)
+    known = stored.where(hit).select(F.lit(1)).limit(1).exists()
+    return rows.where(hit | ~known)
 
 
-def news_today(news: DataFrame, as_of, source: str | None = None) -> DataFrame:
-    """Stories dated on or after ``as_of``, one per link, ranked newest first."""
-    rows = only_source(news.where(F.col("date") >= F.lit(as_of).cast("date")), source)
+def news_today(news: DataFrame, as_of, source: str | None = None, aliases: DataFrame | None = None,
+               isin: str | None = None) -> DataFrame:
+    """Stories dated on or after ``as_of``, one per link, ranked newest first.
+
+    With ``isin`` only stories whose summary mentions that company (by ``aliases``) are kept.
+    """
+    rows = only_source(news.where(F.col("date") >= F.lit(as_of).cast("date")), source, news)
+    if isin is not None:
+        rows = news_for_company(rows, aliases, isin).select(*news.columns)
     return rank_rows(dedup_news(rows), newest_first())
 
 
@@ -87,7 +93,7 @@ def scan_news(news: DataFrame, aliases: DataFrame, date_from=None, date_to=None,
         rows = rows.where(F.col("date") >= F.lit(date_from).cast("date"))
     if date_to is not None:
         rows = rows.where(F.col("date") <= F.lit(date_to).cast("date"))
-    rows = only_source(rows, source)
+    rows = only_source(rows, source, news)
     rows = tag_companies(rows, aliases)
     if isin is not None:
         rows = rows.where(F.array_contains("company_isins", isin))
@@ -96,10 +102,10 @@ def scan_news(news: DataFrame, aliases: DataFrame, date_from=None, date_to=None,
     return rank_rows(dedup_news(rows), newest_first())
 
 
-def news_by_day(news: DataFrame, as_of, per_page: int = 2, cap: int | None = None) -> DataFrame:
+def news_by_day(news: DataFrame, as_of, per_page: int = 2) -> DataFrame:
     """One row per day with its stories (newest first), day rank, page and a 'Today' label.
 
-    ``cap`` optionally bounds the stories kept per day.
+    Days are ranked by themselves, so that only their dates meet in one task.
     """
     stories = dedup_news(news)
     key = F.struct(
@@ -108,18 +114,11 @@ def news_by_day(news: DataFrame, as_of, per_page: int = 2, cap: int | None = Non
         F.col("link").alias("l"),
     )
     item = F.struct(key.alias("k"), F.struct("title", "link", "summary", "published_at").alias("v"))
-    if cap is not None:
-        w = Window.partitionBy("date").orderBy(F.col("published_at").desc_nulls_last(), "link")
-        stories = stories.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= cap)
     days = stories.groupBy("date").agg(F.sort_array(F.collect_list(item)).alias("_items"))
-    days = days.select(
-        "date",
-        F.transform("_items", lambda x: x["v"]).alias("stories"),
-        F.size("_items").alias("n_stories"),
-    )
-    ranked = days.withColumn("day_rank", F.row_number().over(Window.orderBy(F.desc("date"))))
-    return ranked.select(
-        "date", "stories", "n_stories", "day_rank",
+    newest = dedup_news(news.select("link", "date", "source", "title", "fetched_at")).select("date").distinct()
+    ranks = newest.withColumn("day_rank", F.row_number().over(Window.orderBy(F.desc("date"))))
+    return days.join(ranks, "date").select(
+        "date", F.transform("_items", lambda x: x["v"]).alias("stories"), F.size("_items").alias("n_stories"), "day_rank",
         ((F.col("day_rank") + per_page - 1) / per_page).cast("int").alias("page"),
         F.when(F.col("date") == F.lit(as_of).cast("date"), F.lit("Today")).alias("label"),
     )
@@ -134,12 +133,20 @@ def news_page(news: DataFrame, aliases: DataFrame, isin: str | None = None, offs
     stories = stories.select("link", "title", "date", "published_at")
     total = stories.select(F.count(F.lit(1))).scalar()
     keep = offset + page_size
-    ranked = rank_rows(stories, newest_first())
-    return (ranked.where(F.col("rank") <= keep).withColumn("n_total", total)
+    shown = stories.orderBy(*newest_first()).limit(keep)
+    ranked = shown.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())))
+    return (ranked.withColumn("n_total", total)
             .select("link", "title", "date", F.date_format("date", "yyyy-MM-dd").alias("display_date"),
                     "rank", "n_total", (F.col("n_total") > keep).alias("has_more")))
 
 
+def company_news_counts(news: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Stories per company and day; a story counts once for each company its summary mentions."""
+    tagged = tag_companies(dedup_news(news), aliases)
+    return tagged.select(F.explode(F.array_distinct("company_isins")).alias("isin"), "date").groupBy("isin", "date").agg(
+        F.count(F.lit(1)).cast("int").alias("n_stories"))
+
+
 def news_timeline(news: DataFrame, aliases: DataFrame, as_of) -> DataFrame:
     """Relevant stories up to ``as_of``, one per link, marked 'today' or 'history'."""
     day = F.lit(as_of).cast("date")

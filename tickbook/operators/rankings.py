@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbook.functions.sizing import broadcast_if_small
 from tickbook.operators.changes import latest_stock_change
 from tickbook.operators.companies import latest_company_snapshot
 
@@ -14,7 +13,7 @@ def gainers_losers(ticks: DataFrame, seed_bars: DataFrame, companies: DataFrame)
     """Latest change per current company; type 'gainer' when change > 0, else 'loser'
     (zero and null included); rank within type by |change| descending, nulls last, then isin."""
     moves = latest_stock_change(ticks, seed_bars)
-    names = broadcast_if_small(
+    names = (
         latest_company_snapshot(companies).select(F.col("company_isin").alias("isin"), "name")
     )
     j = moves.join(names, "isin", "inner")

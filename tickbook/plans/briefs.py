@@ -42,7 +42,7 @@ def build_daily_brief(spark: SparkSession, root: str, news_cap: int | None = Non
 
 
 def offline_summarizer() -> Callable[[pd.Series], pd.Series]:
-    """A summarizer that needs no service: the first line of each section of a brief.
+    """A summarizer that needs no service: each section of a brief on one line, all lines kept.
 
     It stands in for a hosted language model; any function from a Series of briefs to a
     Series of summaries can be passed instead. It runs on the executors batch by batch,
@@ -52,8 +52,7 @@ def offline_summarizer() -> Callable[[pd.Series], pd.Series]:
         def one(text):
             if text is None:
                 return None
-            parts = [p.split("\n") for p in text.split("\n\n")]
-            return "\n".join(ls[0] if len(ls) == 1 else f"{ls[0]} {ls[1]}" for ls in parts if ls)
+            return "\n".join(" ".join(part.split("\n")) for part in text.split("\n\n"))
         return texts.map(one)
     return summarize
 

@@ -45,20 +45,22 @@ def ingest_ticks(spark: SparkSession, landed: DataFrame, store: str, tz: str = M
     to (isin, day) pairs absent from the batch are kept. Returns the rows stored for the
     touched days.
     """
-    counted = payloads.newest_per_day(payloads.of_kind(landed, "chart_intraday"), tz)
-    rows, bad = charts.intraday_points(counted, tz)
+    landed = payloads.of_kind(landed, "chart_intraday")
+    rows, _ = charts.intraday_points(payloads.newest_per_day(landed, tz), tz)
+    bad = charts.unusable_charts(landed, first_only=True).unionByName(charts.undated_points(landed))
     rows = rows.select(*TICK_COLUMNS)
     path = f"{store}/ticks"
     stored = read_optional(spark, path, TICKS_SCHEMA)
     rows = rows.checkpoint(eager=True)
     days = rows.select("date").distinct()
     pairs = rows.select("isin", "date").distinct()
-    kept = (stored.join(days, "date", "left_semi")
+    stored = sinks.in_partitions(stored, days, "date")
+    kept = (stored
             .join(pairs, ["isin", "date"], "left_anti")
             .select(*rows.columns))
     sinks.replace_partitions(rows.unionByName(kept), path, ["date"], balance=True)
     sinks.append_quarantine(bad, f"{store}/quarantine")
-    return read_optional(spark, path, TICKS_SCHEMA).join(days, "date", "left_semi")
+    return sinks.in_partitions(read_optional(spark, path, TICKS_SCHEMA), days, "date")
 
 
 def load_intraday_ticks(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -75,10 +77,11 @@ def ingest_price_history(spark: SparkSession, landed: DataFrame, store: str, tz:
     The snapshot day is the market day of the payload's fetch; the newest payload of a
     (isin, day) counts. Each snapshot day's partition is replaced, so reruns are no-ops.
     """
-    counted = payloads.newest_per_day(payloads.of_kind(landed, "chart_history"), tz, "snapshot_date")
-    rows, bad = charts.history_points(counted, tz)
+    landed = payloads.of_kind(landed, "chart_history")
+    rows, _ = charts.history_points(payloads.newest_per_day(landed, tz, "snapshot_date"), tz)
+    bad = charts.unusable_charts(landed, first_only=False)
     path = f"{store}/seed_bars"
-    sinks.replace_partitions(rows, path, ["snapshot_date"], cluster=True)
+    sinks.replace_partitions(rows, path, ["snapshot_date"], balance=True)
     sinks.append_quarantine(bad, f"{store}/quarantine")
     days = rows.select("snapshot_date").distinct()
     return read_optional(spark, path, SEED_SCHEMA).join(days, "snapshot_date", "left_semi")
@@ -223,7 +226,8 @@ def refresh_bars(ticks: DataFrame, since, store: str) -> DataFrame:
     path = f"{store}/daily_bars"
     stored = read_optional(spark, path, BARS_SCHEMA)
     days = fresh.select("date").distinct()
-    kept = (stored.join(days, "date", "left_semi")
+    stored = sinks.in_partitions(stored, days, "date")
+    kept = (stored
             .join(fresh.select("isin", "date"), ["isin", "date"], "left_anti"))
     sinks.replace_partitions(fresh.unionByName(kept.select(*fresh.columns)), path, ["date"], cluster=True)
     return fresh

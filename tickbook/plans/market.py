@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions.periods import period_start
-from tickbook.functions.sizing import broadcast_if_small
 from tickbook.operators import bars, changes, companies, rankings, ticks
 from tickbook.session import fresh_dir
 from tickbook.sources import sinks
@@ -150,7 +149,7 @@ def validate_records(spark: SparkSession, root: str, store: str | None = None) -
 def company_series(spark: SparkSession, root: str, ticker: str = "GMX", period: str = "3M") -> DataFrame:
     """A ticker's current profile with its daily series over a trailing period."""
     t = Tables(spark, root)
-    prof = broadcast_if_small(companies.company_by_ticker(t.companies, ticker).select(
+    prof = (companies.company_by_ticker(t.companies, ticker).select(
         F.col("company_isin").alias("isin"), "ticker", "name"))
     # The profile restricts both scans to the company before any aggregation.
     keys = prof.select("isin")
@@ -167,7 +166,7 @@ def company_series(spark: SparkSession, root: str, ticker: str = "GMX", period:
 def company_intraday_chart(spark: SparkSession, root: str, ticker: str = "GMX") -> DataFrame:
     """One-minute candles and volume of one company for the last market day."""
     t = Tables(spark, root)
-    prof = broadcast_if_small(
+    prof = (
         companies.company_by_ticker(t.companies, ticker).select(F.col("company_isin").alias("isin")))
     session = ticks.latest_session_ticks(t.ticks)
     mine = session.join(prof, "isin", "left_semi")

@@ -36,9 +36,17 @@ def relevant_news(spark: SparkSession, root: str, filter_by_keywords: bool = Tru
     return ops.relevant_news(t.news, t.aliases, filter_by_keywords)
 
 
-def news_today(spark: SparkSession, root: str, as_of: str = AS_OF, source: str | None = None) -> DataFrame:
-    """The current day's stories, one per link."""
-    return ops.news_today(Tables(spark, root).news, as_of, source)
+def news_today(spark: SparkSession, root: str, as_of: str = AS_OF, source: str | None = None,
+               isin: str | None = None) -> DataFrame:
+    """The current day's stories, one per link, optionally of one site or about one company."""
+    t = Tables(spark, root)
+    return ops.news_today(t.news, as_of, source, t.aliases, isin)
+
+
+def company_news_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stories per company and day, for an activity chart."""
+    t = Tables(spark, root)
+    return ops.company_news_counts(t.news, t.aliases)
 
 
 def scan_news(spark: SparkSession, root: str, date_from="2026-12-01", date_to=None, source=None,

@@ -23,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             path = None
     if not path:
+        if spark.sparkContext.master != "local" and not spark.sparkContext.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         path = tempfile.mkdtemp(prefix="tickbook-")
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -16,7 +16,7 @@ from tickbook.functions.timecols import MARKET_TZ, local_day
 
 CHART_SCHEMA = (
     "array<struct<data: array<struct<t: long, o: double, h: double, l: double, c: double, "
-    "v: long, p: double>>>>"
+    "v: double, p: double>>>>"
 )
 
 
@@ -35,6 +35,24 @@ def chart_problem(parsed: Column, first_only: bool) -> Column:
             .when(no_data, F.lit("missing data")))
 
 
+def unusable_charts(landed: DataFrame, first_only: bool) -> DataFrame:
+    """Every chart payload that yields nothing, superseded ones too, with the reason."""
+    reason = chart_problem(parse_chart(F.col("body")), first_only)
+    if first_only:
+        reason = F.when(~F.coalesce(is_isin(F.col("key")), F.lit(False)), F.lit("invalid isin")).otherwise(reason)
+    return landed.select("source", "kind", "key", "fetched_at", reason.alias("reason"), "body").where("reason is not null")
+
+
+def undated_points(landed: DataFrame) -> DataFrame:
+    """Points without a time within usable intraday payloads, one row each, as quarantine rows."""
+    usable = landed.withColumn("_c", parse_chart(F.col("body"))).where(
+        chart_problem(F.col("_c"), first_only=True).isNull() & is_isin(F.col("key")))
+    points = usable.select("source", "kind", "key", "fetched_at", F.posexplode(F.get(F.col("_c"), 0)["data"]).alias("seq", "pt"))
+    return points.where(F.col("pt.t").isNull()).select(
+        "source", "kind", "key", "fetched_at", F.concat(F.lit("point without time at "), F.col("seq")).alias("reason"),
+        F.to_json("pt").alias("body"))
+
+
 def intraday_points(charts: DataFrame, tz: str = MARKET_TZ, id_col: str = "isin",
                     price_col: str = "price") -> tuple[DataFrame, DataFrame]:
     """(points, quarantine) from counted intraday chart payloads.
@@ -59,7 +77,7 @@ def intraday_points(charts: DataFrame, tz: str = MARKET_TZ, id_col: str = "isin"
         F.col("seq").cast("long").alias("seq"),
         F.col("pt.p").alias(price_col),
         F.col("pt.o").alias("open"), F.col("pt.h").alias("high"), F.col("pt.l").alias("low"),
-        F.col("pt.c").alias("close"), F.col("pt.v").alias("volume"),
+        F.col("pt.c").alias("close"), F.col("pt.v").try_cast("long").alias("volume"),
         "fetched_at",
     ).withColumn("date", local_day("datetime", tz))
     return out, bad
@@ -89,7 +107,7 @@ def history_points(charts: DataFrame, tz: str = MARKET_TZ) -> tuple[DataFrame, D
         "date",
         F.col("_w.pt.o").alias("open"), F.col("_w.pt.h").alias("high"),
         F.col("_w.pt.l").alias("low"), F.col("_w.pt.c").alias("close"),
-        F.col("_w.pt.v").alias("volume"),
+        F.col("_w.pt.v").try_cast("long").alias("volume"),
         "snapshot_date",
         F.col("_w.fetched_at").alias("snapshot_ts"),
     )

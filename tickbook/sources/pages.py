@@ -127,7 +127,7 @@ def parse_polish_time(text: Column, fetched_at: Column, tz: str = MARKET_TZ) ->
         return F.to_utc_timestamp(wall, tz)
 
     def num(pattern, i):
-        return F.regexp_extract(t, pattern, i).cast("int")
+        return F.regexp_extract(t, pattern, i).try_cast("int")
 
     iso = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$"
     ago = r"^(\d+) minut temu$"
@@ -165,7 +165,8 @@ ARTICLE_LAYOUTS = {
         "marker": r"(?i)class=\"[^\"]*\bo-article-content\b",
         "title": r"(?is)<div\b[^>]*class=\"[^\"]*\bo-article-header\b[^\"]*\"[^>]*>.*?<[a-z0-9]+\b[^>]*class=\"[^\"]*(?<![\w-])-blue\b[^\"]*\"[^>]*>(.*?)</",
         "date": r"(?is)<div\b[^>]*class=\"[^\"]*-md-visible\b[^\"]*\"[^>]*>.*?<[a-z]+\b[^>]*class=\"[^\"]*\ba-span\b[^\"]*\"[^>]*>(.*?)</",
-        "body": r"(?is)<div\b[^>]*class=\"[^\"]*\bo-article-content\b[^\"]*\"[^>]*>(.*?)(?:</div\s*>|$)",
+        "body": r"(?is)<div\b[^>]*class=\"[^\"]*\bo-article-content\b[^\"]*\"[^>]*>(.*)$",
+        "closed_by": "div",
         "paragraph": r"(?is)<p\b[^>]*>(.*?)(?=<p\b|</p\s*>|$)",
     },
     "article-container": {
@@ -178,6 +179,21 @@ ARTICLE_LAYOUTS = {
 }
 
 
+def _until_closed(html: Column, tag: str) -> Column:
+    """``html``, which starts inside a ``tag`` element, up to where that element ends."""
+    pieces = F.split(html, rf"(?i)(?=</?{tag}\b)")
+
+    def step(state: Column, piece: Column) -> Column:
+        opens, closes = piece.rlike(rf"(?i)^<{tag}\b"), piece.rlike(rf"(?i)^</{tag}\b")
+        depth = F.when(state["depth"] == 0, 0).otherwise(
+            state["depth"] + F.when(opens, 1).when(closes, -1).otherwise(0))
+        return F.struct(depth.alias("depth"), (state["kept"] + F.when(depth > 0, 1).otherwise(0)).alias("kept"))
+
+    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("kept"))
+    kept = F.aggregate(pieces, start, step, lambda state: state["kept"])
+    return F.array_join(F.slice(pieces, F.lit(1), kept), "")
+
+
 def extract_articles(articles: DataFrame, layouts: dict[str, dict[str, str]] = ARTICLE_LAYOUTS) -> DataFrame:
     """(link, source, fetched_at, layout, title, date_text, content) by each page's layout.
 
@@ -204,6 +220,8 @@ def extract_articles(articles: DataFrame, layouts: dict[str, dict[str, str]] = A
 
     def paragraphs(rx, rules):
         body = F.try_element_at(F.regexp_extract_all(html, F.lit(rx), F.lit(1)), F.lit(1))
+        if "closed_by" in rules:
+            body = _until_closed(body, rules["closed_by"])
         paras = F.regexp_extract_all(body, F.lit(rules["paragraph"]), F.lit(1))
         texts = F.array_compact(F.transform(paras, lambda p: html_text(p)))
         return F.when(F.size(texts) > 0, F.array_join(texts, "\n"))

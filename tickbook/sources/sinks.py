@@ -39,6 +39,15 @@ def export_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.schema(schema).format(fmt).load(path)
 
 
+def in_partitions(stored: DataFrame, touched: DataFrame, column: str) -> DataFrame:
+    """Rows of ``stored`` whose partition value occurs in ``touched``.
+
+    The values (days) become literals, so only their folders are listed and read.
+    """
+    values = [r[0] for r in touched.select(column).distinct().collect()]
+    return stored.where(F.col(column).isin(values))
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], balance: bool = False,
                        cluster: bool = False) -> None:
     """Replaces exactly the partitions present in ``df`` (dynamic overwrite); others stay.
@@ -105,8 +114,9 @@ def write_split(df: DataFrame, valid_col: str, valid_path: str, quarantine_path:
 
 
 def append_quarantine(bad: DataFrame, path: str) -> None:
-    """Appends unusable payloads with their reason for later inspection."""
-    bad.write.mode("append").parquet(path)
+    """Appends unusable payloads with their reason, except those that are stored already."""
+    append_new_keys(bad.distinct(), path, ["source", "kind", "key", "fetched_at", "reason", "body"], [],
+                    "source string, kind string, key string, fetched_at timestamp, reason string, body string")
 
 
 def read_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
