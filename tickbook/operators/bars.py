@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions.timecols import MARKET_TZ, bucket_start, local_day, utc_instant
-from tickbook.operators.ticks import current_ticks
+from tickbook.operators.ticks import current_ticks, within_days
 
 BAR_COLUMNS = ("isin", "date", "open", "high", "low", "close", "volume")
 
@@ -88,16 +88,15 @@ def complete_with_seed(live: DataFrame, seed: DataFrame) -> DataFrame:
 
 def daily_history(ticks: DataFrame, seed_bars: DataFrame, date_from=None, date_to=None,
                   isin: str | None = None, tz: str = MARKET_TZ) -> DataFrame:
-    """Full daily history: tick bars, completed by newest-snapshot seed bars (with origin)."""
+    """Full daily history: tick bars, completed by newest-snapshot seed bars (with origin).
+
+    A bar depends on rows of its own day only, so the range cuts both inputs.
+    """
     if isin is not None:
         ticks = ticks.where(F.col("isin") == isin)
         seed_bars = seed_bars.where(F.col("isin") == isin)
-    out = complete_with_seed(daily_bars(ticks, tz), latest_seed_bars(seed_bars, tz))
-    if date_from is not None:
-        out = out.where(F.col("date") >= F.lit(date_from).cast("date"))
-    if date_to is not None:
-        out = out.where(F.col("date") <= F.lit(date_to).cast("date"))
-    return out
+    ticks, seed_bars = (within_days(rows, date_from, date_to, tz) for rows in (ticks, seed_bars))
+    return complete_with_seed(daily_bars(ticks, tz), latest_seed_bars(seed_bars, tz))
 
 
 def overlay_live_bars(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -124,9 +123,11 @@ def touched_daily_bars(ticks: DataFrame, since, tz: str = MARKET_TZ) -> DataFram
     included, so a partial redelivery cannot shrink a bar.
     """
     day = local_day("datetime", tz)
-    touched = (ticks.where(F.col("fetched_at") >= utc_instant(since))
-               .select("isin", day.alias("date")).distinct())
-    bars = daily_bars(ticks, tz)
+    fetched = ticks.where(F.col("fetched_at") >= utc_instant(since))
+    touched = fetched.select("isin", day.alias("date")).distinct()
+    # Only ticks from the first touched day on are read; no day is longer than 25 hours.
+    first = fetched.select(F.min("datetime") - F.expr("INTERVAL 25 HOURS")).scalar()
+    bars = daily_bars(ticks.where(F.col("datetime") >= first), tz)
     return bars.join(touched, ["isin", "date"], "left_semi")
 
 
@@ -157,13 +158,16 @@ def minute_bars_with_volume(ticks: DataFrame, width_seconds: int = 60) -> DataFr
 
 def minute_volume(ticks: DataFrame, width_seconds: int = 60, trailing_hours: int = 24) -> DataFrame:
     """Volume per (isin, bucket), cut to each instrument's trailing ``trailing_hours``."""
-    points = current_ticks(ticks, ("isin", "datetime", "seq", "volume", "fetched_at"))
+    trailing = F.make_interval(hours=F.lit(trailing_hours))
+    newest = ticks.groupBy("isin").agg(F.max("datetime").alias("datetime"))
+    # Ticks older than every instrument's trailing hours are never read.
+    first = newest.select(F.min(bucket_start("datetime", width_seconds)) - trailing).scalar()
+    points = current_ticks(ticks.where(F.col("datetime") >= first), ("isin", "datetime", "seq", "volume", "fetched_at"))
     vol = points.groupBy("isin", bucket_start("datetime", width_seconds).alias("bucket_start")).agg(
         F.sum("volume").alias("volume")
     )
     last = F.max("bucket_start").over(Window.partitionBy("isin"))
-    keep = F.col("bucket_start") >= F.col("_last") - F.make_interval(hours=F.lit(trailing_hours))
-    return vol.withColumn("_last", last).where(keep).drop("_last")
+    return vol.withColumn("_last", last).where(F.col("bucket_start") >= F.col("_last") - trailing).drop("_last")
 
 
 DAILY_BARS_SQL = """

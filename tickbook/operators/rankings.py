@@ -12,10 +12,8 @@ from tickbook.operators.companies import latest_company_snapshot
 def gainers_losers(ticks: DataFrame, seed_bars: DataFrame, companies: DataFrame) -> DataFrame:
     """Latest change per current company; type 'gainer' when change > 0, else 'loser'
     (zero and null included); rank within type by |change| descending, nulls last, then isin."""
-    moves = latest_stock_change(ticks, seed_bars)
-    names = (
-        latest_company_snapshot(companies).select(F.col("company_isin").alias("isin"), "name")
-    )
+    names = latest_company_snapshot(companies).select(F.col("company_isin").alias("isin"), "name")
+    moves = latest_stock_change(*(rows.join(names.select("isin"), "isin", "left_semi") for rows in (ticks, seed_bars)))
     j = moves.join(names, "isin", "inner")
     kind = F.when(F.col("change") > 0, F.lit("gainer")).otherwise(F.lit("loser"))
     w = Window.partitionBy("type").orderBy(F.abs(F.col("change")).desc_nulls_last(), "isin")

@@ -42,33 +42,33 @@ def last_trading_date(ticks: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
 
 def latest_session_ticks(ticks: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     """Every stored tick of the last market day in the table, dated by its own day."""
-    own = with_own_day(ticks, tz)
     last = ticks.select(F.max(local_day("datetime", tz))).scalar()
-    return own.where(F.col("date") == last)
+    # No day is longer than 25 hours; the bound lets the reader skip earlier row groups.
+    since = ticks.select(F.max("datetime") - F.expr("INTERVAL 25 HOURS")).scalar()
+    return with_own_day(ticks.where(F.col("datetime") >= since), tz).where(F.col("date") == last)
 
 
-def scan_ticks(ticks: DataFrame, date_from=None, date_to=None, isin: str | None = None,
-               tz: str = MARKET_TZ) -> DataFrame:
-    """Raw ticks (all deliveries) whose own market day lies in [date_from, date_to].
+def within_days(rows: DataFrame, date_from=None, date_to=None, tz: str = MARKET_TZ) -> DataFrame:
+    """Rows whose ``datetime`` lies on a market day in [date_from, date_to].
 
     Bounds are also applied to ``datetime`` as a slightly wider instant range, so the
     Parquet reader can skip row groups by statistics.
     """
-    out = ticks
-    if isin is not None:
-        out = out.where(F.col("isin") == isin)
-    if date_from is not None:
-        lo = F.lit(str(date_from)).cast("timestamp") - F.expr("INTERVAL 1 DAY")
-        out = out.where(F.col("datetime") >= lo)
-    if date_to is not None:
-        hi = F.lit(str(date_to)).cast("timestamp") + F.expr("INTERVAL 2 DAYS")
-        out = out.where(F.col("datetime") < hi)
-    out = with_own_day(out, tz)
+    day = local_day("datetime", tz)
     if date_from is not None:
-        out = out.where(F.col("date") >= F.lit(date_from).cast("date"))
+        first = F.lit(str(date_from)).cast("timestamp") - F.expr("INTERVAL 1 DAY")
+        rows = rows.where((F.col("datetime") >= first) & (day >= F.lit(date_from).cast("date")))
     if date_to is not None:
-        out = out.where(F.col("date") <= F.lit(date_to).cast("date"))
-    return out.select(
+        end = F.lit(str(date_to)).cast("timestamp") + F.expr("INTERVAL 2 DAYS")
+        rows = rows.where((F.col("datetime") < end) & (day <= F.lit(date_to).cast("date")))
+    return rows
+
+
+def scan_ticks(ticks: DataFrame, date_from=None, date_to=None, isin: str | None = None,
+               tz: str = MARKET_TZ) -> DataFrame:
+    """Raw ticks (all deliveries) whose own market day lies in [date_from, date_to]."""
+    out = ticks if isin is None else ticks.where(F.col("isin") == isin)
+    return with_own_day(within_days(out, date_from, date_to, tz), tz).select(
         "isin", "datetime", "seq", "price", "open", "high", "low", "close", "volume", "date", "fetched_at"
     )
 
