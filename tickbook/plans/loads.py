@@ -9,7 +9,7 @@ it; ``store`` defaults to a new folder under the cluster's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions.timecols import MARKET_TZ, local_day
@@ -41,9 +41,9 @@ def _store(spark: SparkSession, store: str | None, name: str) -> str:
 def ingest_ticks(spark: SparkSession, landed: DataFrame, store: str, tz: str = MARKET_TZ) -> DataFrame:
     """Parses intraday chart payloads and replaces the touched market days of ``store/ticks``.
 
-    Per (isin, payload day) the newest payload counts. Rows of a touched day that belong
-    to (isin, day) pairs absent from the batch are kept. Returns the rows stored for the
-    touched days.
+    Per (isin, payload day) the newest payload counts, whether it is in the batch or was
+    stored by an earlier run. So points that arrive with the next day's payload don't
+    replace those of the day's own payload. Returns the rows stored for the touched days.
     """
     landed = payloads.of_kind(landed, "chart_intraday")
     rows, _ = charts.intraday_points(payloads.newest_per_day(landed, tz), tz)
@@ -53,12 +53,12 @@ def ingest_ticks(spark: SparkSession, landed: DataFrame, store: str, tz: str = M
     stored = read_optional(spark, path, TICKS_SCHEMA)
     rows = rows.checkpoint(eager=True)
     days = rows.select("date").distinct()
-    pairs = rows.select("isin", "date").distinct()
     stored = sinks.in_partitions(stored, days, "date")
-    kept = (stored
-            .join(pairs, ["isin", "date"], "left_anti")
-            .select(*rows.columns))
-    sinks.replace_partitions(rows.unionByName(kept), path, ["date"], balance=True)
+    others = stored.join(rows.select("isin", "fetched_at").distinct(), ["isin", "fetched_at"], "left_anti")
+    newest = F.max("fetched_at").over(Window.partitionBy("isin", local_day("fetched_at", tz)))
+    counted = (rows.unionByName(others.select(*rows.columns)).withColumn("_newest", newest)
+               .where(F.col("fetched_at") == F.col("_newest")).drop("_newest"))
+    sinks.replace_partitions(counted, path, ["date"], balance=True)
     sinks.append_quarantine(bad, f"{store}/quarantine")
     return sinks.in_partitions(read_optional(spark, path, TICKS_SCHEMA), days, "date")
 
@@ -109,20 +109,15 @@ def company_snapshot(landed: DataFrame, tz: str = MARKET_TZ) -> tuple[DataFrame,
         F.col("isin").alias("body"))
     snap = (members.where(F.col("valid")).groupBy("isin", "date")
             .agg(F.max("fetched_at").alias("snapshot_ts")))
-    # Profile pages are first reduced to the newest page per (ISIN, kind, market day), with
-    # partial aggregation, so however often a page is refetched the as-of join below pairs
-    # each snapshot day only with calendar days: "fetched no later than the end of the
-    # snapshot day" is "fetched on a market day on or before it".
+    # One row per ISIN and market day holds the day's newest page of each kind. Walking an
+    # ISIN's days in order then carries each kind's newest page on to the snapshot days.
     kinds = ("profile_info", "profile_sector", "profile_description")
     prof = landed.where(F.col("kind").isin(*kinds)).groupBy(
-        F.col("key").alias("isin"), "kind", local_day("fetched_at", tz).alias("page_day")).agg(
-        F.max_by("body", F.struct("fetched_at", "body")).alias("body"),
-        F.max("fetched_at").alias("fetched_at"))
-    cand = snap.select("isin", "date").join(prof, "isin").where(F.col("page_day") <= F.col("date"))
-    newest = cand.groupBy("isin", "date").agg(*[
-        F.max_by("body", F.when(F.col("kind") == k, F.struct("fetched_at", "body"))).alias(k)
-        for k in kinds])
-    both = snap.join(newest, ["isin", "date"], "left")
+        F.col("key").alias("isin"), local_day("fetched_at", tz).alias("date")).agg(*[
+            F.max(F.when(F.col("kind") == k, F.struct("fetched_at", "body"))).alias(k) for k in kinds])
+    so_far = Window.partitionBy("isin").orderBy("date")
+    both = snap.join(prof, ["isin", "date"], "full").select("isin", "date", "snapshot_ts", *[
+        F.last(k, ignorenulls=True).over(so_far)["body"].alias(k) for k in kinds]).where("snapshot_ts is not null")
     fields = pages.profile_fields(F.col("profile_info"), F.col("profile_sector"), F.col("profile_description"))
     out = both.select(F.col("isin").alias("company_isin"), *fields, "date", "snapshot_ts")
     return out, bad

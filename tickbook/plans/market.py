@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions.periods import period_start
-from tickbook.operators import bars, changes, companies, rankings, ticks
+from tickbook.operators import bars, changes, companies, performance, rankings, ticks
 from tickbook.session import fresh_dir
 from tickbook.sources import sinks
 from tickbook.sources.tables import Tables
@@ -105,6 +105,22 @@ def stock_changes_history(spark: SparkSession, root: str, date_from=None, date_t
     return changes.stock_changes_history(t.ticks, t.seed_bars, date_from, date_to)
 
 
+def market_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Per trading day, how many of the companies listed then rose, fell or stood still."""
+    return performance.market_breadth(stock_changes_history(spark, root), Tables(spark, root).companies)
+
+
+def period_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Change of every stock, currency and gold over each chart period."""
+    t = Tables(spark, root)
+    return performance.period_returns({
+        "stock": bars.daily_history(t.ticks, t.seed_bars).select(F.col("isin").alias("series"), "date", F.col("close").alias("value")),
+        "currency": changes.fx_mid_days(t.fx_rates).select(
+            F.col("code").alias("series"), F.col("effective_date").alias("date"), F.col("mid").alias("value")),
+        "gold": changes.gold_days(t.gold_prices).select(F.lit("GOLD").alias("series"), "date", F.col("price").alias("value")),
+    })
+
+
 def gainers_losers(spark: SparkSession, root: str) -> DataFrame:
     """Every current company's latest move, labelled gainer or loser and ranked."""
     t = Tables(spark, root)
@@ -147,7 +163,12 @@ def validate_records(spark: SparkSession, root: str, store: str | None = None) -
 
 
 def company_series(spark: SparkSession, root: str, ticker: str = "GMX", period: str = "3M") -> DataFrame:
-    """A ticker's current profile with its daily series over a trailing period."""
+    """A ticker's current profile with its daily series over a trailing period.
+
+    One day has no daily series; ``company_intraday_chart`` shows its ticks.
+    """
+    if period == "1D":
+        raise ValueError("a period of one day has no daily series: use company_intraday_chart")
     t = Tables(spark, root)
     prof = (companies.company_by_ticker(t.companies, ticker).select(
         F.col("company_isin").alias("isin"), "ticker", "name"))
@@ -221,6 +242,29 @@ SELECT isin, date, close, lag(close) OVER (PARTITION BY isin ORDER BY date) AS p
              / nullif(lag(close) OVER (PARTITION BY isin ORDER BY date), 0) * 100, 4) AS change
 FROM hist"""
 
+MARKET_BREADTH_SQL = "WITH ch AS (" + STOCK_CHANGES_HISTORY_SQL + """),
+days AS (SELECT DISTINCT date, (SELECT max(c.date) FROM companies c WHERE c.date <= ch.date) AS snapshot FROM ch),
+m AS (SELECT DISTINCT days.date, company_isin AS isin FROM days JOIN companies c ON c.date = days.snapshot
+      WHERE company_isin IS NOT NULL)
+SELECT m.date, count(*) AS n_members, count(*) FILTER (WHERE change > 0) AS n_up,
+       count(*) FILTER (WHERE change < 0) AS n_down, count(*) FILTER (WHERE change = 0) AS n_flat,
+       count(*) FILTER (WHERE change IS NULL) AS n_unpriced, avg(change) AS avg_change
+FROM m LEFT JOIN ch ON ch.isin = m.isin AND ch.date = m.date GROUP BY m.date"""
+
+PERIOD_RETURNS_SQL = "WITH h AS (" + DAILY_HISTORY_SQL + """),
+s AS (
+  SELECT 'stock' AS asset, isin AS series, date, close AS value FROM h
+  UNION ALL SELECT 'currency', code, effective_date, max(mid) FROM fx_rates WHERE rate_type = 'A' GROUP BY ALL
+  UNION ALL SELECT 'gold', 'GOLD', CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS d, max(price) FROM gold_prices
+            WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') GROUP BY ALL),
+v AS (SELECT *, max(date) OVER (PARTITION BY asset, series) AS end_date FROM s WHERE value IS NOT NULL AND date IS NOT NULL),
+p(period, back) AS (VALUES ('1W', INTERVAL 7 DAY), ('1M', INTERVAL 1 MONTH), ('3M', INTERVAL 3 MONTH),
+                           ('1Y', INTERVAL 12 MONTH), ('5Y', INTERVAL 60 MONTH), ('MAX', INTERVAL 1000 YEAR)),
+r AS (SELECT asset, series, period, min(date) AS start_date, end_date, arg_min(value, date) AS start_value,
+             arg_max(value, date) AS end_value
+      FROM v, p WHERE date >= CAST(end_date - back AS DATE) GROUP BY asset, series, period, end_date)
+SELECT *, round((end_value - start_value) / nullif(start_value, 0) * 100, 4) AS change FROM r"""
+
 GAINERS_LOSERS_SQL = "WITH " + _TICK_BARS + """,
 l AS (SELECT isin, date, close, lag(close) OVER (PARTITION BY isin ORDER BY date) AS prev_close,
              row_number() OVER (PARTITION BY isin ORDER BY date DESC) AS rn FROM hist),

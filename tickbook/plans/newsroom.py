@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.operators import news as ops
-from tickbook.operators import ranges
+from tickbook.operators import performance, ranges
 from tickbook.operators.tagging import tag_companies as _tag
 from tickbook.sources.tables import Tables, scan_table as _scan_table
 
@@ -49,6 +49,17 @@ def company_news_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.company_news_counts(t.news, t.aliases)
 
 
+def tagged_stories(t: Tables) -> DataFrame:
+    """(link, isin, published_at) for every stored story and each company it mentions."""
+    return _tag(ops.dedup_news(t.news), t.aliases).select("link", F.explode(F.array_distinct("company_isins")).alias("isin"), "published_at")
+
+
+def news_price_reaction(spark: SparkSession, root: str) -> DataFrame:
+    """How each mentioned company's share price moved after a story."""
+    t = Tables(spark, root)
+    return performance.news_price_reaction(tagged_stories(t), t.ticks)
+
+
 def scan_news(spark: SparkSession, root: str, date_from="2026-12-01", date_to=None, source=None,
               isin=None, only_isin: bool = False) -> DataFrame:
     """Stories by source, date range and company, one per link, newest first."""

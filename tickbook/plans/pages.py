@@ -1,10 +1,12 @@
-"""Jobs over landed pages and index charts that do not write a table."""
+"""Jobs over landed pages and index charts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickbook.sources import charts, pages, payloads
+from tickbook.session import fresh_dir
+from tickbook.sources import charts, pages, payloads, sinks
 from tickbook.sources.tables import Tables
 
 
@@ -29,6 +31,15 @@ def extract_articles(spark: SparkSession, root: str) -> DataFrame:
     return pages.extract_articles(payloads.of_kind(Tables(spark, root).payloads, "article"))
 
 
-def normalize_publish_times(spark: SparkSession, root: str) -> DataFrame:
-    """Publication instants of article pages from their Polish date text."""
-    return pages.publish_times(payloads.of_kind(Tables(spark, root).payloads, "article"))
+def normalize_publish_times(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publication instants of article pages from their Polish date text.
+
+    Pages without a usable date go to ``store/quarantine`` with the reason.
+    """
+    store = store or fresh_dir(spark, "publish-times")
+    page = ("source", "kind", "body")
+    times = pages.publish_times(payloads.of_kind(Tables(spark, root).payloads, "article"), keep=page)
+    bad = times.where("error is not null").select(
+        "source", "kind", F.col("link").alias("key"), "fetched_at", F.concat(F.col("error"), F.lit(" date")).alias("reason"), "body")
+    sinks.append_quarantine(bad, f"{store}/quarantine")
+    return times.drop(*page)

@@ -147,15 +147,15 @@ def parse_polish_time(text: Column, fetched_at: Column, tz: str = MARKET_TZ) ->
     )
 
 
-def publish_times(articles: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
-    """(link, fetched_at, date_text, published_at, error) for article payloads."""
+def publish_times(articles: DataFrame, tz: str = MARKET_TZ, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(link, fetched_at, date_text, published_at, error) for article payloads, and their columns ``keep``."""
     text = time_text(F.col("body"))
     published = parse_polish_time(text, F.col("fetched_at"), tz)
     error = (F.when(text.isNull(), F.lit("missing"))
              .when(published.isNull(), F.lit("unparsable")))
     return articles.select(
         F.col("key").alias("link"), "fetched_at", text.alias("date_text"),
-        published.alias("published_at"), error.alias("error"))
+        published.alias("published_at"), error.alias("error"), *keep)
 
 
 # Article layouts of the two news sites, recognised by a marker in the page. Each rule is
