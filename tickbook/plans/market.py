@@ -248,7 +248,7 @@ m AS (SELECT DISTINCT days.date, company_isin AS isin FROM days JOIN companies c
       WHERE company_isin IS NOT NULL)
 SELECT m.date, count(*) AS n_members, count(*) FILTER (WHERE change > 0) AS n_up,
        count(*) FILTER (WHERE change < 0) AS n_down, count(*) FILTER (WHERE change = 0) AS n_flat,
-       count(*) FILTER (WHERE change IS NULL) AS n_unpriced, avg(change) AS avg_change
+       count(*) FILTER (WHERE change IS NULL) AS n_unpriced, CAST(sum(CAST(change AS DECIMAL(18, 4))) AS DOUBLE) / nullif(count(change), 0) AS avg_change
 FROM m LEFT JOIN ch ON ch.isin = m.isin AND ch.date = m.date GROUP BY m.date"""
 
 PERIOD_RETURNS_SQL = "WITH h AS (" + DAILY_HISTORY_SQL + """),
