@@ -4,6 +4,7 @@ import contextlib
 import io
 
 from tickbook.plans import market, newsroom, rates
+from tickbook.sources import sinks
 
 
 def _plan(df):
@@ -41,6 +42,15 @@ def test_no_python_in_operator_plans(spark, sf001):
         assert "Python" not in plan and "MapInPandas" not in plan and "ArrowEval" not in plan
 
 
+def test_appends_read_only_the_partitions_they_touch(spark, workdir):
+    days = spark.sql("SELECT 'l' AS link, explode(sequence(DATE'2026-03-02', DATE'2026-03-06')) AS date")
+    key, store = ["date", "link"], f"{workdir}/days"
+    assert sinks.append_new_keys(days, store, key, ["date"], "link string, date date").count() == 5
+    assert sinks.append_new_keys(days, store, key, ["date"], "link string, date date").count() == 0
+    plan = _plan(sinks.new_keys_only(days.where("date = '2026-03-06'"), spark.read.parquet(store), key, ["date"]))
+    assert "PartitionFilters: [isnotnull(date" in plan and "= 2026-03-06)" in plan
+
+
 def test_dedup_aggregates_before_the_shuffle(spark, sf001):
     plan = _plan(market.dedup_ticks(spark, sf001))
     assert "partial_max_by" in plan

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.sources.tables import read_optional
@@ -44,8 +44,9 @@ def in_partitions(stored: DataFrame, touched: DataFrame, column: str) -> DataFra
 
     The values (days) become literals, so only their folders are listed and read.
     """
-    values = [r[0] for r in touched.select(column).distinct().collect()]
-    return stored.where(F.col(column).isin(values))
+    values = {r[0] for r in touched.select(column).distinct().collect()}
+    hit = F.col(column).isin(values - {None})
+    return stored.where(hit | F.col(column).isNull() if None in values else hit)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], balance: bool = False,
@@ -76,14 +77,12 @@ def new_keys_only(batch: DataFrame, stored: DataFrame, key: list[str],
                   partition_cols: list[str] | None = None) -> DataFrame:
     """Rows of ``batch`` whose key (nulls compared as values) is not stored yet.
 
-    When the key includes the table's partition columns, the stored side is first
-    restricted to the partitions the batch touches (a semi-join on the partition columns,
-    which Spark executes as dynamic partition pruning), so a load reads only those
-    partitions of its history.
+    When the key includes the table's partition columns, only the partitions that the batch
+    touches are read.
     """
-    parts = [c for c in (partition_cols or []) if c in key]
-    if parts:
-        stored = stored.join(batch.select(*parts).distinct(), parts, "left_semi")
+    for column in partition_cols or []:
+        if column in key:
+            stored = in_partitions(stored, batch, column)
     s = stored.select(*key).distinct()
     return batch.join(s, _null_safe_key(batch, s, key), "left_anti")
 
@@ -94,8 +93,8 @@ def append_new_keys(batch: DataFrame, path: str, key: list[str], partition_cols:
 
     Running it again with the same batch appends nothing: the stored row wins.
     """
-    spark = batch.sparkSession
-    stored = read_optional(spark, path, schema)
+    batch = _materialized(batch)
+    stored = read_optional(batch.sparkSession, path, schema)
     fresh = _materialized(new_keys_only(batch, stored, key, partition_cols))
     out = fresh
     if balance:
@@ -117,7 +116,3 @@ def append_quarantine(bad: DataFrame, path: str) -> None:
     """Appends unusable payloads with their reason, except those that are stored already."""
     append_new_keys(bad.distinct(), path, ["source", "kind", "key", "fetched_at", "reason", "body"], [],
                     "source string, kind string, key string, fetched_at timestamp, reason string, body string")
-
-
-def read_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return read_optional(spark, path, schema)
