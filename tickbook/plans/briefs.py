@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.timecols import MARKET_TZ, local_day, local_time_to_instant
 from tickbook.operators import briefs
+from tickbook.plans.newsroom import NEWS_DIGEST_SQL
 from tickbook.session import fresh_dir
 from tickbook.sources.tables import Tables
 
@@ -165,3 +166,12 @@ l AS (SELECT ch.date, ch.change, co.name, ch.isin,
       WHERE close IS NOT NULL AND change IS NOT NULL)
 SELECT date, CAST(count(*) AS INTEGER) AS n_lines, string_agg(line, chr(10) ORDER BY change DESC, name, isin) AS text
 FROM l GROUP BY date"""
+
+BUILD_DAILY_BRIEF_SQL = f"""
+WITH m AS ({MOVERS_DIGEST_SQL}), f AS ({FX_MOVES_DIGEST_SQL}), n AS ({NEWS_DIGEST_SQL})
+SELECT date, coalesce(m.n_lines, 0) AS n_movers, coalesce(f.n_lines, 0) AS n_fx_lines, coalesce(n.n_stories, 0) AS n_stories,
+       concat_ws(chr(10) || chr(10), 'Podsumowanie rynku z dnia ' || strftime(date, '%Y-%m-%d'),
+                 'Notowania spółek:' || chr(10) || coalesce(m.text, 'Brak notowań.'),
+                 'Waluty i złoto:' || chr(10) || coalesce(f.text, 'Brak istotnych zmian kursów walut.'),
+                 'Wiadomości:' || chr(10) || coalesce(n.text, 'Brak wiadomości.')) AS brief
+FROM m FULL JOIN f USING (date) FULL JOIN n USING (date)"""
