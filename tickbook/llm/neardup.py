@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.llm import minhash
-from tickbook.llm.links import components, roots, stored
+from tickbook.llm.links import components, stored
 from tickbook.llm.rows import partitions
 from tickbook.llm.textmap import map_texts
 
