@@ -128,6 +128,15 @@ def test_secrets_under_layers():
     assert base == spans == [(0, 0, len(key))] and secrets.redacted(key + ".", spans) == "[secret]."
 
 
+def test_every_copy_of_a_packed_secret_is_found():
+    key = b"password = hunter22"  # made up for the test
+    plain_, zipped = base64.b64encode(key).decode(), base64.b64encode(gzip.compress(key)).decode()
+    text = f"{plain_}\n{plain_}\n{zipped} %41"
+    _, spans = secrets.find(text)
+    assert [text[a:b] for a, _, b in spans] == [plain_, plain_, zipped]
+    assert secrets.redacted(text, spans) == "[secret]\n[secret]\n[secret] %41"
+
+
 def test_plain_secrets(spark, docs):
     # Credentials made up for the test.
     rows = ["é API_KEY: 'abcdef'", "token=abc passwd:  ", "AKIA" + "A1" * 8, "AKIA" + "A" * 15, "0f" * 12 + "g" + "a" * 23, "ſecret=abcdefg", None]

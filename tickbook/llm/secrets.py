@@ -1,14 +1,15 @@
 """Finds secrets in texts, also under nested URL, Unicode, base64 and compressed layers.
 
 A worklist holds the layers of a text. Each is scanned, then unwrapped in every way that
-changes it; new layers join the list, layers seen before don't. Every layer remembers which
-part of the original text each of its characters came from, so all spans are in characters
-of the original text.
+changes it; new layers join the list. Every layer remembers which part of the original text
+each of its characters came from, so all spans are in characters of the original text. Only a
+layer with the same characters from the same places as an earlier one is left out.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -59,6 +60,11 @@ class Layer:
     def ends(self) -> np.ndarray:
         return np.arange(1, len(self.text) + 1) if self._ends is None else self._ends
 
+    @property
+    def key(self) -> tuple[str, bytes]:
+        """Equal for layers of the same characters from the same places."""
+        return self.text, hashlib.blake2b(self.starts.tobytes() + self.ends.tobytes()).digest()
+
     def replaced(self, parts: list[tuple[int, int, str]]) -> Layer:
         """The layer with the given stretches decoded in place."""
         texts, starts, ends, at = [], [], [], 0
@@ -124,12 +130,12 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
 def find(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The plain secrets of a text, and all secrets of all of its layers, both sorted."""
     base = sorted(scan(text))
-    spans, seen, work = set(base), {text}, [Layer(text)]
+    spans, seen, work = set(base), set(), [Layer(text)]
     while work:
         for layer in unwrap(work.pop()):
-            if layer.text in seen:
+            if (key := layer.key) in seen:
                 continue
-            seen.add(layer.text)
+            seen.add(key)
             work.append(layer)
             spans.update((int(layer.starts[a]), kind, int(layer.ends[b - 1])) for a, kind, b in scan(layer.text))
     return base, sorted(spans)
