@@ -137,6 +137,22 @@ def test_every_copy_of_a_packed_secret_is_found():
     assert secrets.redacted(text, spans) == "[secret]\n[secret]\n[secret] %41"
 
 
+def test_wrapped_and_prefixed_base64():
+    # Prose and credentials made up for the test.
+    prose = " ".join(words(5, 60)) + " password = hunter22 " + " ".join(words(6, 60))
+    for shift in range(0, 60, 7):
+        for data in ((shift * "x" + prose).encode(), gzip.compress((shift * "x" + prose).encode())):
+            for width, end in ((76, "\n"), (64, "\r\n"), (76, "\n  ")):
+                whole = base64.b64encode(data).decode()
+                blob = end.join(whole[i:i + width] for i in range(0, len(whole), width))
+                for before, after in (("", ""), ("see\n", "\nThe end"), ("/files/", "\n"), ("key_", '"')):
+                    text = before + blob + after
+                    assert secrets.find(text)[1] == [(len(before), 0, len(before) + len(blob))]
+    blob = base64.b64encode(b"password = hunter22").decode()
+    for before in ("/files/", "key_", "a-b/c_"):
+        assert secrets.find(before + blob)[1] == [(len(before), 0, len(before) + len(blob))]
+
+
 def test_plain_secrets(spark, docs):
     # Credentials made up for the test.
     rows = ["é API_KEY: 'abcdef'", "token=abc passwd:  ", "AKIA" + "A1" * 8, "AKIA" + "A" * 15, "0f" * 12 + "g" + "a" * 23, "ſecret=abcdefg", None]

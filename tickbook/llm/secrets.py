@@ -9,6 +9,7 @@ layer with the same characters from the same places as an earlier one is left ou
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import re
 import zlib
@@ -30,7 +31,13 @@ access key id of 20 or more, and a hexadecimal key of 24 or more digits."""
 
 URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64 = re.compile(r"""[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++(?=[=\r\n"'<\\]|\Z))*={0,2}""")
+LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
+SEPARATOR = re.compile(r"[/_-]")
+SHORTEST = 16
+"""Characters of the shortest base64 run that is decoded."""
+WIDTHS = (60, 64, 72, 76)
+"""Line lengths at which common tools wrap base64."""
 READABLE = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f-\x9f]*")
 MAX_UNPACKED = 64 << 20
 """Bytes taken from one compressed layer; what follows in a larger one isn't unpacked."""
@@ -93,13 +100,33 @@ def _unicode(match: re.Match) -> str | None:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
 
 
-def _packed(run: str) -> str | None:
-    """The readable text within a base64 run, after any gzip or zlib compression."""
+def _decoded(run: str) -> bytes:
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    data = base64.b64decode(body + "=" * (-len(body) % 4))
-    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0:
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def _compressed(data: bytes) -> bool:
+    """Whether data starts like a gzip or zlib stream."""
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0
+
+
+def _hopeful(data: bytes) -> bool:
+    """Whether data can be the start of something readable."""
+    try:
+        return _compressed(data) or READABLE.fullmatch(codecs.getincrementaldecoder("utf-8")().decode(data)) is not None
+    except UnicodeDecodeError:
+        return False
+
+
+def _packed(run: str) -> tuple[str | None, int]:
+    """The readable text within a base64 run, after any gzip or zlib compression.
+
+    Without one, the number says how many characters of the run are readable at least.
+    """
+    if len(run.rstrip("=")) % 4 == 1:
+        return None, 0
+    data = plain = _decoded(run)
+    while _compressed(data):
         try:
             unpacked = zlib.decompressobj(47).decompress(data, MAX_UNPACKED)
         except zlib.error:
@@ -109,9 +136,62 @@ def _packed(run: str) -> str | None:
         data = unpacked
     try:
         text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and READABLE.fullmatch(text) else None
+    except UnicodeDecodeError as error:
+        return None, error.start if data is plain else 0
+    good = READABLE.match(text).end()
+    return (text, len(run)) if text and good == len(text) else (None, good if data is plain else 0)
+
+
+def _inside(run: str, first: int | None = None) -> tuple[int, str] | None:
+    """Where the readable text within a base64 run starts, and that text.
+
+    The run may follow a path or a name that looks like base64 too, so it is also read from
+    after each separator among its ``first`` characters.
+    """
+    size, known = len(run.rstrip("=")), [0] * 4  # a start within a stretch that was read before fails where that did
+    for start in (0, *(m.end() for m in SEPARATOR.finditer(run, 0, len(run) if first is None else first))):
+        if size - start < SHORTEST:
+            break
+        if start >= known[start % 4] and _hopeful(_decoded(run[start:start + SHORTEST])):
+            text, good = _packed(run[start:])
+            if text is not None:
+                return start, text
+            known[start % 4] = start + good
+    return None
+
+
+def _blocks(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Base64 runs as lists of lines; one of several lines may be a run that was wrapped."""
+    for match in BASE64.finditer(text):
+        block = []
+        for line in LINE.finditer(text, *match.span()):
+            size = line.end() - line.start()
+            if block:
+                last, full = (d - c for c, d in (block[-1], block[1] if len(block) > 1 else block[0]))
+                if size > last or last < full:
+                    yield block
+                    block = []
+            block.append(line.span())
+        yield block
+
+
+def _unpacked(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, content) of the base64 runs with readable contents.
+
+    Lines that can also be read one by one are runs of their own, unless they are as long as
+    those of common tools.
+    """
+    for block in _blocks(text):
+        alone = [(a + found[0], b, found[1]) for a, b in block if (found := _inside(text[a:b]))]
+        a, b = block[0]
+        c, d = block[-2:][0]
+        own = len(alone) == len(block) and (d - c not in WIDTHS or _compressed(_decoded(text[alone[0][0]:alone[0][0] + 4])))
+        for lines in () if own else range(len(block), max(1, len(block) - 2), -1):
+            if found := _inside("".join(text[c:d] for c, d in block[:lines]), b - a):
+                end = block[lines - 1][1]
+                alone = [(a + found[0], end, found[1]), *(x for x in alone if x[0] >= end)]
+                break
+        yield from alone
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
@@ -122,9 +202,8 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
             parts = [(m.start(), m.end(), new) for m in pattern.finditer(text) if (new := decode(m)) is not None]
             if parts:
                 yield layer.replaced(parts)
-    for match in BASE64.finditer(text):
-        if (new := _packed(match[0])) is not None:
-            yield layer.inner(match.start(), match.end(), new)
+    for a, b, new in _unpacked(text):
+        yield layer.inner(a, b, new)
 
 
 def find(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
