@@ -153,6 +153,20 @@ def test_wrapped_and_prefixed_base64():
         assert secrets.find(before + blob)[1] == [(len(before), 0, len(before) + len(blob))]
 
 
+def test_long_and_joined_compressed_contents(monkeypatch):
+    key = "password = hunter22"  # made up for the test
+    for data in (gzip.compress(b"first, ") + gzip.compress(key.encode()), gzip.compress(("a" + "é, " * (17 << 20) + key).encode(), 1)):
+        blob = base64.b64encode(data).decode()
+        assert secrets.find(blob)[1] == [(0, 0, len(blob))]
+    monkeypatch.setattr(secrets, "PIECE", 64)
+    inner = base64.b64encode(("é " * 70 + key).encode()).decode()
+    wrapped = "\n".join(inner[i:i + 76] for i in range(0, len(inner), 76))
+    for hidden in (key, quote(key), wrapped, "".join(f"\\u{ord(c):04x}" for c in key)):
+        for shift in range(0, 130, 3):
+            blob = base64.b64encode(gzip.compress(gzip.compress(("on é" * 20 + "x" * shift + ", " + hidden + "\n" + "and so on " * 30).encode()))).decode()
+            assert secrets.find(blob)[1] == [(0, 0, len(blob))]
+
+
 def test_plain_secrets(spark, docs):
     # Credentials made up for the test.
     rows = ["é API_KEY: 'abcdef'", "token=abc passwd:  ", "AKIA" + "A1" * 8, "AKIA" + "A" * 15, "0f" * 12 + "g" + "a" * 23, "ſecret=abcdefg", None]

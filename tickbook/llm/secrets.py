@@ -1,7 +1,7 @@
 """Finds secrets in texts, also under nested URL, Unicode, base64 and compressed layers.
 
-A worklist holds the layers of a text. Each is scanned, then unwrapped in every way that
-changes it; new layers join the list. Every layer remembers which part of the original text
+Each layer of a text is scanned, then unwrapped in every way that changes it, down to the
+innermost layer first. Long compressed contents are read in pieces. Every layer remembers which part of the original text
 each of its characters came from, so all spans are in characters of the original text. Only a
 layer with the same characters from the same places as an earlier one is left out.
 """
@@ -13,7 +13,8 @@ import codecs
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -39,8 +40,11 @@ SHORTEST = 16
 WIDTHS = (60, 64, 72, 76)
 """Line lengths at which common tools wrap base64."""
 READABLE = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f-\x9f]*")
-MAX_UNPACKED = 64 << 20
-"""Bytes taken from one compressed layer; what follows in a larger one isn't unpacked."""
+CUT = re.compile(
+    r"""(?s).*(?:[^A-Za-z0-9+/_.=%\\&#;:"'\x20\t\r\n-]|[^A-Za-z0-9+/_\r;-]\r?\n|[g-zG-Z]\x20(?=[A-Za-z0-9]))""")
+"""Reaches up to the last place of a text where no secret, escape or base64 run can go on."""
+STEP, PIECE = 1 << 16, 1 << 22
+"""Bytes unpacked from at once, and least size of the pieces in which long contents are read."""
 
 
 def scan(text: str) -> list[tuple[int, int, int]]:
@@ -61,16 +65,23 @@ class Layer:
 
     @property
     def starts(self) -> np.ndarray:
-        return np.arange(len(self.text)) if self._starts is None else self._starts
+        if self._starts is None:
+            self._starts = np.arange(len(self.text))
+        return self._starts
 
     @property
     def ends(self) -> np.ndarray:
-        return np.arange(1, len(self.text) + 1) if self._ends is None else self._ends
+        if self._ends is None:
+            self._ends = np.arange(1, len(self.text) + 1)
+        return self._ends
 
     @property
-    def key(self) -> tuple[str, bytes]:
+    def key(self) -> bytes:
         """Equal for layers of the same characters from the same places."""
-        return self.text, hashlib.blake2b(self.starts.tobytes() + self.ends.tobytes()).digest()
+        digest = hashlib.blake2b(self.text.encode("utf-8", errors="surrogatepass"))
+        for places in (self.starts, self.ends):
+            digest.update(places[:1].tobytes() if places.strides == (0,) else places.tobytes())
+        return digest.digest()
 
     def replaced(self, parts: list[tuple[int, int, str]]) -> Layer:
         """The layer with the given stretches decoded in place."""
@@ -85,7 +96,7 @@ class Layer:
 
     def inner(self, a: int, b: int, new: str) -> Layer:
         """A text of its own that was packed within a stretch."""
-        return Layer(new, np.full(len(new), self.starts[a]), np.full(len(new), self.ends[b - 1]))
+        return Layer(new, np.broadcast_to(self.starts[a], len(new)), np.broadcast_to(self.ends[b - 1], len(new)))
 
 
 def _url(match: re.Match) -> str | None:
@@ -118,32 +129,101 @@ def _hopeful(data: bytes) -> bool:
         return False
 
 
-def _packed(run: str) -> tuple[str | None, int]:
-    """The readable text within a base64 run, after any gzip or zlib compression.
+def _inflated(read: Callable[[], Iterator[bytes]]) -> Iterator[bytes]:
+    """Contents of all members of a gzip or zlib stream, up to its end or first damage."""
+    unpacker = zlib.decompressobj(47)
+    for chunk in read():
+        for at in range(0, len(chunk), STEP):
+            rest = chunk[at:at + STEP]
+            while rest:
+                try:
+                    yield unpacker.decompress(rest, PIECE)
+                except zlib.error:
+                    return
+                if unpacker.eof:
+                    rest, unpacker = unpacker.unused_data, zlib.decompressobj(47)
+                else:
+                    rest = unpacker.unconsumed_tail
+    yield unpacker.flush()
+
+
+def _texts(read: Callable[[], Iterator[bytes]]) -> Iterator[str]:
+    """Decoded chunks; fails at the first that isn't readable."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    for chunk in read():
+        text = decoder.decode(chunk)
+        if not READABLE.fullmatch(text):
+            raise ValueError("not readable")
+        yield text
+
+
+def _is_text(read: Callable[[], Iterator[bytes]]) -> bool:
+    try:
+        return sum(map(len, _texts(read))) > 0
+    except ValueError:
+        return False
+
+
+def _pieces(read: Callable[[], Iterator[bytes]]) -> Iterator[str]:
+    """A long text in pieces that can be searched one by one."""
+    held, size = [], 0
+    for text in _texts(read):
+        size += len(text)
+        if size >= PIECE and (cut := CUT.match(text)):
+            yield "".join([*held, text[:cut.end()]])
+            held, size = [text[cut.end():]], len(text) - cut.end()
+        else:
+            held.append(text)
+    yield "".join(held)
+
+
+def _unzipped(data: bytes) -> Callable[[], Iterator[bytes]]:
+    """Reads what lies under all compression of data, however often it was compressed."""
+    read, seen = partial(iter, (data,)), set()
+    while _compressed(_head(read)) and not _is_text(read):
+        inner, held, size, digest = partial(_inflated, read), [], 0, hashlib.blake2b()
+        for chunk in inner():
+            digest.update(chunk)
+            size += len(chunk)
+            held = [*held, chunk] if size <= PIECE else []
+        if digest.digest() in seen:  # a stream that unpacks to itself
+            break
+        seen.add(digest.digest())
+        read = partial(iter, (b"".join(held),)) if size <= PIECE else inner
+    return read
+
 
-    Without one, the number says how many characters of the run are readable at least.
+def _head(read: Callable[[], Iterator[bytes]]) -> bytes:
+    head = b""
+    for chunk in read():
+        head += chunk[:2]
+        if len(head) > 1:
+            break
+    return head
+
+
+def _packed(run: str) -> tuple[Callable[[], Iterator[str]] | None, int]:
+    """Reads the text within a base64 run, after any gzip or zlib compression, in pieces.
+
+    If there is none, the number says how many characters of the run are readable at least.
     """
     if len(run.rstrip("=")) % 4 == 1:
         return None, 0
-    data = plain = _decoded(run)
-    while _compressed(data):
-        try:
-            unpacked = zlib.decompressobj(47).decompress(data, MAX_UNPACKED)
-        except zlib.error:
-            break
-        if not unpacked or unpacked == data:
-            break
-        data = unpacked
+    data = _decoded(run)
     try:
         text = data.decode()
+        good = READABLE.match(text).end()
+        if text and good == len(text):
+            return partial(iter, (text,)), len(run)
     except UnicodeDecodeError as error:
-        return None, error.start if data is plain else 0
-    good = READABLE.match(text).end()
-    return (text, len(run)) if text and good == len(text) else (None, good if data is plain else 0)
+        good = error.start
+    if _compressed(data) and _is_text(read := _unzipped(data)):
+        return partial(_pieces, read), len(run)
+    return None, good
 
 
-def _inside(run: str, first: int | None = None) -> tuple[int, str] | None:
-    """Where the readable text within a base64 run starts, and that text.
+def _inside(run: str, first: int | None = None) -> tuple[int, Callable[[], Iterator[str]]] | None:
+    """Where the readable text within a base64 run starts, and what reads it.
 
     The run may follow a path or a name that looks like base64 too, so it is also read from
     after each separator among its ``first`` characters.
@@ -153,9 +233,9 @@ def _inside(run: str, first: int | None = None) -> tuple[int, str] | None:
         if size - start < SHORTEST:
             break
         if start >= known[start % 4] and _hopeful(_decoded(run[start:start + SHORTEST])):
-            text, good = _packed(run[start:])
-            if text is not None:
-                return start, text
+            content, good = _packed(run[start:])
+            if content is not None:
+                return start, content
             known[start % 4] = start + good
     return None
 
@@ -175,8 +255,8 @@ def _blocks(text: str) -> Iterator[list[tuple[int, int]]]:
         yield block
 
 
-def _unpacked(text: str) -> Iterator[tuple[int, int, str]]:
-    """(start, end, content) of the base64 runs with readable contents.
+def _unpacked(text: str) -> Iterator[tuple[int, int, Callable[[], Iterator[str]]]]:
+    """(start, end, reader) of the base64 runs with readable contents.
 
     Lines that can also be read one by one are runs of their own, unless they are as long as
     those of common tools.
@@ -202,21 +282,22 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
             parts = [(m.start(), m.end(), new) for m in pattern.finditer(text) if (new := decode(m)) is not None]
             if parts:
                 yield layer.replaced(parts)
-    for a, b, new in _unpacked(text):
-        yield layer.inner(a, b, new)
+    for a, b, content in _unpacked(text):
+        for new in content():
+            yield layer.inner(a, b, new)
 
 
 def find(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The plain secrets of a text, and all secrets of all of its layers, both sorted."""
     base = sorted(scan(text))
-    spans, seen, work = set(base), set(), [Layer(text)]
+    spans, seen, work = set(base), set(), [unwrap(Layer(text))]
     while work:
-        for layer in unwrap(work.pop()):
-            if (key := layer.key) in seen:
-                continue
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
+        elif (key := layer.key) not in seen:
             seen.add(key)
-            work.append(layer)
             spans.update((int(layer.starts[a]), kind, int(layer.ends[b - 1])) for a, kind, b in scan(layer.text))
+            work.append(unwrap(layer))
     return base, sorted(spans)
 
 
