@@ -79,6 +79,17 @@ def test_benchmark_hits(spark, docs, texts, monkeypatch, size):
     assert {k: (r.n_words, r.n_hit, r.item_ids) for k, r in got.items()} == plain.benchmark_hits(texts, items)
 
 
+def test_large_benchmark_stays_off_the_driver(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(decontaminate, "SET_BYTES", 500)
+    fetched, frame = [], type(docs)
+    for name in ("collect", "toLocalIterator"):
+        plain_fetch = getattr(frame, name)
+        monkeypatch.setattr(frame, name, lambda df, *a, fetch=plain_fetch, **k: fetched.append(df.columns) or fetch(df, *a, **k))
+    items = spark.createDataFrame([(i, t) for i, t in texts if t], "item_id long, text string")
+    decontaminate.find_benchmark(docs, items)
+    assert fetched and not any("text" in columns or "words" in columns for columns in fetched)
+
+
 def test_similar_vectors(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SLICE", 40)
     r = np.random.default_rng(3)
