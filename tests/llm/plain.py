@@ -134,3 +134,29 @@ def conversation(turns: list[tuple]) -> tuple:
     turns = [(r or "", t or "") for r, t in turns]
     trained = "".join(t for r, t in turns if r == "assistant")
     return len(turns), sha("".join(f"{r}\n{t}\n" for r, t in turns)), len(trained), sha(trained)
+
+
+def phrases(docs: list[tuple], least: int, limit: int) -> dict:
+    """(lang, rank) -> phrase, a, l, r, n, score of rows (text, lang)."""
+    out = {}
+    for lang in {row[1] or "und" for row in docs}:
+        n, f = 0, Counter()
+        for text, own in docs:
+            if text and (own or "und") == lang:
+                for piece in re.split("[.,;:!?\x0A-\x0D]", lower(text)):
+                    found = re.findall("[^\x20\x09]+", piece)
+                    n += len(found)
+                    f.update(tuple(found[i:i + k]) for k in range(1, 5) for i in range(len(found) - k + 1))
+        frequent = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        inner = defaultdict(int)
+        for p, a in frequent.items():
+            for q in {p[i:i + k] for k in range(2, len(p)) for i in range(len(p) - k + 1)}:
+                inner[q] = max(inner[q], a)
+        rows = []
+        for p, a in frequent.items():
+            if 100 * inner[p] < 80 * a:
+                score, k = min((2_000_000 * a // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p)))
+                rows.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        for rank, (score, a, phrase, l, r) in enumerate(sorted(rows)[:limit], 1):
+            out[lang, rank] = phrase.decode(), -a, l, r, n, -score
+    return out

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbook.llm import bpe, decontaminate, langid, lm, neardup, passages, secrets, toxicity, vectors
+from tickbook.llm import bpe, decontaminate, langid, lm, neardup, passages, phrases, secrets, toxicity, vectors
 from tickbook.llm.rows import id_remainder
 
 
@@ -84,3 +84,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose 5-word shingles are similar to 0.75 or more."""
     return neardup.link_documents(_table(spark, root, "documents"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 most tightly bound phrases of each language that occur 30 times or more."""
+    return phrases.mine_phrases(_table(spark, root, "documents").select("text", "lang"))
