@@ -160,3 +160,17 @@ def phrases(docs: list[tuple], least: int, limit: int) -> dict:
         for rank, (score, a, phrase, l, r) in enumerate(sorted(rows)[:limit], 1):
             out[lang, rank] = phrase.decode(), -a, l, r, n, -score
     return out
+
+
+def hard_negatives(rows: list[tuple], anchors: set, wanted: int = 5) -> set[tuple]:
+    """(anchor, positive, rank, negative, positive score, negative score) of rows (id, vector, label)."""
+    usable = [(i, [math.floor(256 * x) for x in v], label) for i, v, label in rows
+              if v is not None and label is not None and all(x is not None and math.isfinite(x) for x in v)]
+    out = set()
+    for i, v, label in usable:
+        if i in anchors:
+            found = sorted((-sum(a * b for a, b in zip(v, w)), j, other) for j, w, other in usable if j != i and len(w) == len(v))
+            for score, j, _ in [f for f in found if f[2] == label][:wanted]:
+                hard = [f for f in found if f[2] != label and 80 * -score <= 100 * -f[0] <= 100 * -score][:wanted]
+                out |= {(i, j, rank, k, -score, -other) for rank, (other, k, _) in enumerate(hard, 1)}
+    return out

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbook.llm import bpe, decontaminate, langid, lm, neardup, passages, phrases, secrets, toxicity, vectors
+from tickbook.llm import bpe, decontaminate, fingerprints, langid, lm, neardup, passages, phrases, secrets, toxicity, vectors
+from tickbook.llm.links import stored
 from tickbook.llm.rows import id_remainder
 
 
@@ -89,3 +90,19 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 most tightly bound phrases of each language that occur 30 times or more."""
     return phrases.mine_phrases(_table(spark, root, "documents").select("text", "lang"))
+
+
+def compared_fingerprints(rows: DataFrame) -> DataFrame:
+    """Fingerprints of texts and of their edited forms, and how alike they are.
+
+    ``rows`` holds doc_id, text, edited and next_id, the document that each is compared with too.
+    """
+    both = fingerprints.fingerprint(fingerprints.fingerprint(rows), "edited", "edited_fingerprint")
+    both = stored(both.select("doc_id", "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+                              _sha("edited").alias("edited_sha256"), "fingerprint", "edited_fingerprint"), "fingerprints")
+    after = both.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next"))
+    return both.join(after, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text("fingerprint").alias("fingerprint"),
+        fingerprints.as_text("edited_fingerprint").alias("edited_fingerprint"),
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next").alias("near_next"))
