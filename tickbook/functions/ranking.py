@@ -10,8 +10,8 @@ from tickbook.session import shared_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Adds ``name`` = position of each row in ``order``.
+def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", kind: str = "int") -> DataFrame:
+    """Adds ``name`` = position of each row in ``order``, a number of type ``kind``.
 
     Rows are range-partitioned on the order and sorted inside each partition; each row
     records its partition and its index there, and that result is checkpointed once, so
@@ -33,5 +33,5 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFra
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
     out = tagged.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int")).drop(
+    return out.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast(kind)).drop(
         "_pid", "_local", "_offset", "_row_id")
