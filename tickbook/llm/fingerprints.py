@@ -50,17 +50,19 @@ def fingerprint(df: DataFrame, text: str = "text", name: str = "fingerprint") ->
     def is_filled(value: Column) -> Column:
         return value.bitwiseAND(F.lit(TAIL)) != F.lit(TAIL)
 
-    rows = rows.select("row", F.transform("least", lambda x: F.when(is_filled(x), x)).alias("bins"), F.filter("least", is_filled).alias("filled"))
+    # One column, read more than once: Spark would compute a column that is read once anew for every bin.
+    rows = rows.select("row", F.struct(F.transform("least", lambda x: F.when(is_filled(x), x)).alias("all"),
+                                       F.filter("least", is_filled).alias("filled")).alias("bins"))
 
     def code(own: Column, i: Column) -> Column:
-        tried = [F.get("bins", F.xxhash64(i, F.lit(t)).bitwiseAND(F.lit(BINS - 1)).cast("int")) for t in range(PROBES)]
-        ranked = F.array_min(F.transform("filled", lambda x: F.struct(F.xxhash64(i, bin_of(x)).alias("place"), x.alias("value"))))
+        tried = [F.get("bins.all", F.xxhash64(i, F.lit(t)).bitwiseAND(F.lit(BINS - 1)).cast("int")) for t in range(PROBES)]
+        ranked = F.array_min(F.transform("bins.filled", lambda x: F.struct(F.xxhash64(i, bin_of(x)).alias("place"), x.alias("value"))))
         # Hashed with the bin's number: two texts whose bins all hold one value each then don't agree in all or none.
         return F.xxhash64(F.coalesce(own, *tried, ranked["value"]), i).bitwiseAND(F.lit((1 << CODE_BITS) - 1))
 
-    rows = rows.select("row", F.transform("bins", code).alias("codes"))
-    numbers = F.transform(F.sequence(F.lit(0), F.lit(BINS // PER_NUMBER - 1)), lambda n: F.aggregate(
-        F.slice("codes", n * PER_NUMBER + 1, PER_NUMBER), F.lit(0).cast("long"), lambda all_, one: F.shiftleft(all_, CODE_BITS).bitwiseOR(one)))
+    rows = rows.select("row", F.transform("bins.all", code).alias("codes"))
+    numbers = F.array(*[F.aggregate(F.slice("codes", n * PER_NUMBER + 1, PER_NUMBER), F.lit(0).cast("long"), lambda all_, one: F.shiftleft(
+        all_, CODE_BITS).bitwiseOR(one)) for n in range(BINS // PER_NUMBER)])
     return rows.select("row.*", numbers.alias(name))
 
 
