@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions.timecols import MARKET_TZ, local_day
-from tickbook.operators.bars import touched_daily_bars
+from tickbook.operators.bars import daily_history, touched_daily_bars
+from tickbook.operators.gaps import missing_days
 from tickbook.operators.tagging import tag_companies
 from tickbook.session import fresh_dir
-from tickbook.sources import charts, feeds, pages, payloads, rates, sinks
+from tickbook.sources import charts, counted, feeds, pages, payloads, rates, sinks
 from tickbook.sources.tables import Tables, read_optional
 
 TICK_COLUMNS = ("isin", "datetime", "seq", "price", "open", "high", "low", "close", "volume", "fetched_at", "date")
@@ -41,26 +42,25 @@ def _store(spark: SparkSession, store: str | None, name: str) -> str:
 def ingest_ticks(spark: SparkSession, landed: DataFrame, store: str, tz: str = MARKET_TZ) -> DataFrame:
     """Parses intraday chart payloads and replaces the touched market days of ``store/ticks``.
 
-    Per (isin, payload day) the newest payload counts, whether it is in the batch or was
-    stored by an earlier run. So points that arrive with the next day's payload don't
-    replace those of the day's own payload. Returns the rows stored for the touched days.
+    Per (isin, payload day) the newest payload counts, whether it is in the batch or came
+    with an earlier run, and all points of the one it replaces go, also where the new one has
+    none or can't be used. So any split of payloads into runs stores the same rows. Returns
+    the rows stored for the days that the landed payloads touched.
     """
     landed = payloads.of_kind(landed, "chart_intraday")
-    rows, _ = charts.intraday_points(payloads.newest_per_day(landed, tz), tz)
-    bad = charts.unusable_charts(landed, first_only=True).unionByName(charts.undated_points(landed))
-    rows = rows.select(*TICK_COLUMNS)
-    path = f"{store}/ticks"
-    stored = read_optional(spark, path, TICKS_SCHEMA)
-    rows = rows.checkpoint(eager=True)
-    days = rows.select("date").distinct()
-    stored = sinks.in_partitions(stored, days, "date")
-    others = stored.join(rows.select("isin", "fetched_at").distinct(), ["isin", "fetched_at"], "left_anti")
-    newest = F.max("fetched_at").over(Window.partitionBy("isin", local_day("fetched_at", tz)))
-    counted = (rows.unionByName(others.select(*rows.columns)).withColumn("_newest", newest)
-               .where(F.col("fetched_at") == F.col("_newest")).drop("_newest"))
-    sinks.replace_partitions(counted, path, ["date"], balance=True)
-    sinks.append_quarantine(bad, f"{store}/quarantine")
-    return sinks.in_partitions(read_optional(spark, path, TICKS_SCHEMA), days, "date")
+    path, index = f"{store}/ticks", f"{store}/tick_payloads"
+    counted_now = counted.newly_counted(landed, index, tz)
+    rows, _ = charts.intraday_points(counted_now, tz)
+    rows = rows.select(*TICK_COLUMNS).checkpoint(eager=True)
+    touched = counted.touched_days(counted_now, rows).checkpoint(eager=True)
+    payload_day = local_day("fetched_at", tz)
+    replaced = counted_now.select(F.col("key").alias("isin"), "payload_day")
+    stored = sinks.in_partitions(read_optional(spark, path, TICKS_SCHEMA), touched, "date")
+    kept = stored.withColumn("payload_day", payload_day).join(replaced, ["isin", "payload_day"], "left_anti")
+    sinks.replace_partitions(rows.unionByName(kept.select(*rows.columns)), path, ["date"], balance=True, touched=touched)
+    sinks.append_quarantine(charts.unusable_charts(landed, first_only=True).unionByName(charts.undated_points(landed)), f"{store}/quarantine")
+    counted.remember(counted_now, rows, index, tz)
+    return sinks.in_partitions(read_optional(spark, path, TICKS_SCHEMA), counted.days_of(landed, index, tz), "date")
 
 
 def load_intraday_ticks(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -83,8 +83,8 @@ def ingest_price_history(spark: SparkSession, landed: DataFrame, store: str, tz:
     path = f"{store}/seed_bars"
     sinks.replace_partitions(rows, path, ["snapshot_date"], balance=True)
     sinks.append_quarantine(bad, f"{store}/quarantine")
-    days = rows.select("snapshot_date").distinct()
-    return read_optional(spark, path, SEED_SCHEMA).join(days, "snapshot_date", "left_semi")
+    days = landed.select(local_day("fetched_at", tz).alias("snapshot_date"))
+    return sinks.in_partitions(read_optional(spark, path, SEED_SCHEMA), days, "snapshot_date")
 
 
 def load_price_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -95,6 +95,31 @@ def load_price_history(spark: SparkSession, root: str, store: str | None = None)
                       "snapshot_date", "snapshot_ts")
 
 
+def fill_gaps(bars: DataFrame, landed: DataFrame, store: str, tz: str = MARKET_TZ) -> DataFrame:
+    """Fills the days missing in the daily history ``bars`` from landed archive charts.
+
+    Returns a row per missing day: its bar from the newest snapshot that has one, ``filled``,
+    or nulls, ``missing``. Filled bars are appended to ``store/seed_bars``, where they complete
+    the history from then on; an (isin, date) stored there stays as it is.
+    """
+    gaps = missing_days(bars).checkpoint(eager=True)
+    archive, _ = charts.history_points(payloads.newest_per_day(payloads.of_kind(landed, "chart_history"), tz, "snapshot_date"), tz)
+    values = [c for c in archive.columns if c not in ("isin", "date")]
+    newest = archive.join(gaps, ["isin", "date"], "left_semi").groupBy("isin", "date").agg(
+        F.max_by(F.struct(*values), "snapshot_date").alias("bar"))
+    filled = newest.select("isin", "date", "bar.*").checkpoint(eager=True)
+    sinks.append_new_keys(filled, f"{store}/seed_bars", ["isin", "date"], ["snapshot_date"], SEED_SCHEMA, cluster=True)
+    status = F.when(F.col("snapshot_date").isNotNull(), "filled").otherwise("missing")
+    return gaps.join(filled, ["isin", "date"], "left").select(
+        "isin", "date", "open", "high", "low", "close", "volume", status.alias("status"))
+
+
+def repair_price_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Trading days missing inside each instrument's history, filled from archive charts where they can be."""
+    t = Tables(spark, root)
+    return fill_gaps(daily_history(t.ticks, t.seed_bars), t.payloads, _store(spark, store, "repair-store"))
+
+
 def company_snapshot(landed: DataFrame, tz: str = MARKET_TZ) -> tuple[DataFrame, DataFrame]:
     """(profiles, quarantine): one profile row per (member ISIN, snapshot day).
 
@@ -126,12 +151,13 @@ def company_snapshot(landed: DataFrame, tz: str = MARKET_TZ) -> tuple[DataFrame,
 def load_company_profiles(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Member company profiles stored as a snapshot per day in ``store/companies``."""
     store = _store(spark, store, "company-store")
-    rows, bad = company_snapshot(Tables(spark, root).payloads)
+    landed = Tables(spark, root).payloads
+    rows, bad = company_snapshot(landed)
     path = f"{store}/companies"
     sinks.replace_partitions(rows, path, ["date"], cluster=True)
     sinks.append_quarantine(bad, f"{store}/quarantine")
-    days = rows.select("date").distinct()
-    out = read_optional(spark, path, COMPANY_SCHEMA).join(days, "date", "left_semi")
+    days = payloads.of_kind(landed, "index_members").select(local_day("fetched_at").alias("date"))
+    out = sinks.in_partitions(read_optional(spark, path, COMPANY_SCHEMA), days, "date")
     return out.select("company_isin", "listed_since", "name", "ticker", "full_name",
                       "headquarters_address", "voivodeship", "website", "description", "sector",
                       "date", "snapshot_ts")

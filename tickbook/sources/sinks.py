@@ -50,9 +50,12 @@ def in_partitions(stored: DataFrame, touched: DataFrame, column: str) -> DataFra
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], balance: bool = False,
-                       cluster: bool = False) -> None:
+                       cluster: bool = False, touched: DataFrame | None = None) -> None:
     """Replaces exactly the partitions present in ``df`` (dynamic overwrite); others stay.
 
+    ``touched`` lists partition values that ``df`` was computed for. Stored partitions of
+    these that have no rows left are emptied.
+
     ``balance`` rebalances rows by partition value first; use it for tables that grow with
     the data (ticks, news), where unbalanced writes would leave tasks x days small files.
     ``cluster`` hashes rows to one task per partition value; use it for small derived
@@ -67,6 +70,13 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], bala
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
+    if touched is not None:
+        gone = touched.select(*partition_cols).distinct().join(staged.select(*partition_cols).distinct(), partition_cols, "left_anti")
+        stored = in_partitions(read_optional(df.sparkSession, path, df.select(*partition_cols).schema), gone, partition_cols[0])
+        empty = staged.drop(*partition_cols).where(F.lit(False))
+        for values in gone.join(stored.distinct(), partition_cols, "left_semi").collect():
+            folder = "/".join(f"{c}={v}" for c, v in zip(partition_cols, values))
+            empty.write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def _null_safe_key(left: DataFrame, right: DataFrame, key: list[str]):

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TABLES = ("ticks", "seed_bars", "companies", "aliases", "news", "payloads", "fx_rates", "gold_prices", "briefs")
 
@@ -26,7 +27,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
 
-def read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_optional(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The table at ``path``, or an empty table of ``schema`` when nothing is stored there."""
     try:
         return spark.read.schema(schema).parquet(path)
