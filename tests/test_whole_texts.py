@@ -9,7 +9,7 @@ from tickbook.functions.textcols import html_text
 from tickbook.operators import news as ops
 from tickbook.plans import loads
 from tickbook.plans.briefs import offline_summarizer
-from tickbook.sources import feeds, pages, sinks
+from tickbook.sources import counted, feeds, pages, sinks
 from tickbook.streaming import jobs
 
 AT = dt.datetime(2026, 11, 9, 12, 0)
@@ -26,6 +26,18 @@ def test_a_feed_may_end_in_white_space(spark):
     assert items.count() == 1 and bad.count() == 0
 
 
+FEED = '<?xml version="1.0"?><rss version="2.0"><channel><title>t</title><item><title>a</title><link>l</link></item></channel></rss>'
+
+
+@pytest.mark.parametrize("body,items,broken", [
+    (FEED + "<!-- cached -->", 1, 0), (FEED.replace("</rss>", "</rss >"), 1, 0), ("\ufeff" + FEED, 1, 0), ("\n\n " + FEED, 1, 0),
+    (FEED[:-3], 0, 1), (FEED[:-30], 0, 1), (FEED[:-30] + "<!-- </rss>", 0, 1), ("<html><body>busy</body></html>", 0, 1), ("", 0, 1), (None, 0, 1),
+])
+def test_feeds_are_judged_by_whether_they_are_well_formed(spark, body, items, broken):
+    found, bad = feeds.feed_items(payloads(spark, ("rss", "site", AT, body)))
+    assert (found.count(), bad.count()) == (items, broken)
+
+
 def test_a_bare_less_than_sign_is_text(spark):
     text = spark.range(1).select(html_text(F.lit("C/Z < 10, a <b>ROE</b> > 15 proc.")).alias("t")).first().t
     assert text == "C/Z < 10, a ROE > 15 proc."
@@ -38,6 +50,30 @@ def test_article_paragraphs_after_inner_blocks_belong_to_the_body(spark):
     assert row.content == "one\ntwo"
 
 
+def test_nested_articles_quotes_and_comments_lose_no_text(spark):
+    html = """<h1 class='big ids-article-header--medium'>A <b>bold</b> title</h1><time>2026-11-09 10:00</time>
+        <article data-x="a > b" class='article-container wide'><p class='ids-paragraph--lead'>one</p><!-- </article> -->
+        <article class="related"><p class="ids-paragraph--default">two <span>and</span> half</p></article>
+        <p class=ids-paragraph--default>three<p class="ids-paragraph--default">four</article><p class="ids-paragraph--default">five</p>"""
+    row = pages.extract_articles(payloads(spark, ("article", "l", AT, html))).first()
+    assert (row.layout, row.title, row.date_text) == ("article-container", "A bold title", "2026-11-09 10:00")
+    assert row.content == "one\ntwo and half\nthree\nfour"
+    other = "<div class='o-article-header'><span class='x -blue'>T</span></div><div class='o-article-content'><div><p>a</p></div><p>b</div><p>c</p>"
+    row = pages.extract_articles(payloads(spark, ("article", "l", AT, other))).first()
+    assert (row.title, row.date_text, row.content) == ("T", None, "a\nb")
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_the_earliest_poll_of_a_story_stays_whatever_lands_first(spark, workdir, order):
+    item = "<rss><channel>{}</channel></rss>".format("<item><title>{0}</title><link>l</link><pubDate>Mon, 09 Nov 2026 09:00:00 GMT</pubDate></item>{1}")
+    new = "<item><title>n</title><link>new</link><pubDate>Mon, 09 Nov 2026 09:00:00 GMT</pubDate></item>"
+    polls = [payloads(spark, ("rss", "site", AT + dt.timedelta(hours=h), item.format(title, more))) for h, title, more in ((0, "b", ""), (0, "c", ""), (1, "a", new))]
+    handle = jobs.news_batch_handler(workdir, spark.createDataFrame([("phrase", "PL", 1)], "phrase string, isin string, priority long"))
+    for i in (*order, order[0]):
+        handle(polls[i], i)
+    assert sorted((r.link, r.title, r.fetched_at) for r in spark.read.parquet(f"{workdir}/news").collect()) == [("l", "b", AT), ("new", "n", AT + dt.timedelta(hours=1))]
+
+
 def test_a_huge_number_of_minutes_is_unparsable(spark):
     rows = payloads(spark, ("article", "l", AT, "<time>99999999999 minut temu</time>"))
     assert pages.publish_times(rows).first().error == "unparsable"
@@ -61,10 +97,10 @@ def test_a_known_source_without_stories_that_day_gives_none(spark):
     assert ops.news_today(news, "2026-11-09", "nowhere").count() == 1
 
 
-@pytest.mark.parametrize("fails", [1, 2, 3])
-def test_daily_bar_batches_can_fail_at_any_write(spark, workdir, monkeypatch, fails):
+@pytest.mark.parametrize("module,name,fails", [(sinks, "replace_partitions", 1), (sinks, "replace_partitions", 2), (counted, "remember", 1)])
+def test_daily_bar_batches_can_fail_at_any_write(spark, workdir, monkeypatch, module, name, fails):
     batch = payloads(spark, ("chart_intraday", "PLTEST0000A1", AT, '[{"data":[{"t":1794222000,"p":5,"v":1}]}]'))
-    handle, write, calls = jobs.chart_batch_handler(workdir), sinks.replace_partitions, []
+    handle, write, calls = jobs.chart_batch_handler(workdir), getattr(module, name), []
 
     def failing(*args, **options):
         calls.append(1)
@@ -72,7 +108,7 @@ def test_daily_bar_batches_can_fail_at_any_write(spark, workdir, monkeypatch, fa
             raise OSError("disk gone")
         write(*args, **options)
 
-    monkeypatch.setattr(sinks, "replace_partitions", failing)
+    monkeypatch.setattr(module, name, failing)
     with pytest.raises(OSError):
         handle(batch, 0)
     handle(batch, 0)

@@ -158,77 +158,88 @@ def publish_times(articles: DataFrame, tz: str = MARKET_TZ, keep: tuple[str, ...
         published.alias("published_at"), error.alias("error"), *keep)
 
 
-# Article layouts of the two news sites, recognised by a marker in the page. Each rule is
-# a pattern whose first group holds the field (CSS selectors restated as patterns).
+# Article layouts of the two news sites: where each field lies, as a path of (tag, class)
+# steps from an outer element to an inner one. A page has the first layout whose body it holds.
+ANY = "[a-z][a-z0-9]*"
 ARTICLE_LAYOUTS = {
     "header-blue": {
-        "marker": r"(?i)class=\"[^\"]*\bo-article-content\b",
-        "title": r"(?is)<div\b[^>]*class=\"[^\"]*\bo-article-header\b[^\"]*\"[^>]*>.*?<[a-z0-9]+\b[^>]*class=\"[^\"]*(?<![\w-])-blue\b[^\"]*\"[^>]*>(.*?)</",
-        "date": r"(?is)<div\b[^>]*class=\"[^\"]*-md-visible\b[^\"]*\"[^>]*>.*?<[a-z]+\b[^>]*class=\"[^\"]*\ba-span\b[^\"]*\"[^>]*>(.*?)</",
-        "body": r"(?is)<div\b[^>]*class=\"[^\"]*\bo-article-content\b[^\"]*\"[^>]*>(.*)$",
-        "closed_by": "div",
-        "paragraph": r"(?is)<p\b[^>]*>(.*?)(?=<p\b|</p\s*>|$)",
+        "body": [("div", "o-article-content")],
+        "title": [(ANY, "o-article-header"), (ANY, "-blue")],
+        "date": [(ANY, "-md-visible"), (ANY, "a-span")],
+        "paragraph": ("p", None),
     },
     "article-container": {
-        "marker": r"(?i)<article\b[^>]*class=\"[^\"]*\barticle-container\b",
-        "title": r"(?is)<[a-z0-9]+\b[^>]*class=\"[^\"]*\bids-article-header--medium\b[^\"]*\"[^>]*>(.*?)</",
-        "date": r"(?is)<time\b[^>]*>(.*?)</time\s*>",
-        "body": r"(?is)<article\b[^>]*class=\"[^\"]*\barticle-container\b[^\"]*\"[^>]*>(.*?)(?:</article\s*>|$)",
-        "paragraph": r"(?is)<p\b[^>]*class=\"[^\"]*\bids-paragraph--(?:lead|default)\b[^\"]*\"[^>]*>(.*?)</p\s*>",
+        "body": [("article", "article-container")],
+        "title": [(ANY, "ids-article-header--medium")],
+        "date": [("time", None)],
+        "paragraph": ("p", "ids-paragraph--(?:lead|default)"),
     },
 }
 
 
-def _until_closed(html: Column, tag: str) -> Column:
+def _opening(tag: str, class_name: str | None) -> str:
+    """Pattern of an opening tag with a class, in quotes of either kind; group 1 is its name."""
+    has_class = ""
+    if class_name:
+        word = rf"(?<![\w-]){class_name}(?![\w-])"
+        before = r"(?:[^>\"'\s]++|\"[^\"]*+\"|'[^']*+'|\s++(?!class\s*=))*+"
+        has_class = rf"(?={before}\s++class\s*=\s*(?:\"[^\"]*{word}|'[^']*{word}|{word}))"
+    return rf"<({tag})(?=[\s>/]){has_class}(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>"
+
+
+def _until_closed(html: Column, tag: Column) -> Column:
     """``html``, which starts inside a ``tag`` element, up to where that element ends."""
-    pieces = F.split(html, rf"(?i)(?=</?{tag}\b)")
+    # The space makes the first piece start outside a tag, unlike all others.
+    pieces = F.split(F.concat(F.lit(" "), html), F.concat(F.lit("(?i)(?=</?"), tag, F.lit(r"[\s>/])")))
 
     def step(state: Column, piece: Column) -> Column:
-        opens, closes = piece.rlike(rf"(?i)^<{tag}\b"), piece.rlike(rf"(?i)^</{tag}\b")
-        depth = F.when(state["depth"] == 0, 0).otherwise(
-            state["depth"] + F.when(opens, 1).when(closes, -1).otherwise(0))
-        return F.struct(depth.alias("depth"), (state["kept"] + F.when(depth > 0, 1).otherwise(0)).alias("kept"))
+        change = F.when(state["at"] == 0, 0).when(piece.startswith("</"), -1).otherwise(1)
+        depth = F.when(state["depth"] == 0, 0).otherwise(state["depth"] + change)
+        return F.struct(depth.alias("depth"), (state["kept"] + F.when(depth > 0, 1).otherwise(0)).alias("kept"), (state["at"] + 1).alias("at"))
 
-    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("kept"))
+    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("kept"), F.lit(0).alias("at"))
     kept = F.aggregate(pieces, start, step, lambda state: state["kept"])
     return F.array_join(F.slice(pieces, F.lit(1), kept), "")
 
 
-def extract_articles(articles: DataFrame, layouts: dict[str, dict[str, str]] = ARTICLE_LAYOUTS) -> DataFrame:
+def inner_html(html: Column, path: list[tuple[str, str | None]]) -> Column:
+    """What the first element at the end of ``path`` holds, inner elements of its kind included.
+
+    A path's steps must start one after the other. Null if there is no such element; one that
+    is never closed reaches to the end.
+    """
+    pattern = "(?is)" + ".*?".join(_opening(*step) for step in path) + "(.*)"
+    name = F.regexp_extract(html, pattern, len(path))
+    return F.when(name != "", _until_closed(F.regexp_extract(html, pattern, len(path) + 1), name))
+
+
+def extract_articles(articles: DataFrame, layouts: dict[str, dict] = ARTICLE_LAYOUTS) -> DataFrame:
     """(link, source, fetched_at, layout, title, date_text, content) by each page's layout.
 
     Content is the text of the body paragraphs joined by newlines. Pages matching no
     layout give null fields.
     """
-    html = _without_scripts(F.col("body"))
-
-    def by_site(rule: str, fn) -> Column:
-        expr = None
-        for rules in layouts.values():
-            value = fn(rules[rule], rules)
-            hit = F.col("body").rlike(rules["marker"])
-            expr = F.when(hit, value) if expr is None else expr.when(hit, value)
-        return expr
-
-    layout = None
+    html = F.regexp_replace(_without_scripts(F.col("body")), "(?s)<!--.*?-->", "")
+    found = None
     for name, rules in layouts.items():
-        hit = F.col("body").rlike(rules["marker"])
-        layout = F.when(hit, F.lit(name)) if layout is None else layout.when(hit, F.lit(name))
-
-    def first(rx, _rules):
-        return html_text(F.try_element_at(F.regexp_extract_all(html, F.lit(rx), F.lit(1)), F.lit(1)))
-
-    def paragraphs(rx, rules):
-        body = F.try_element_at(F.regexp_extract_all(html, F.lit(rx), F.lit(1)), F.lit(1))
-        if "closed_by" in rules:
-            body = _until_closed(body, rules["closed_by"])
-        paras = F.regexp_extract_all(body, F.lit(rules["paragraph"]), F.lit(1))
-        texts = F.array_compact(F.transform(paras, lambda p: html_text(p)))
+        hit = html.rlike("(?i)" + _opening(*rules["body"][-1]))
+        found = F.when(hit, name) if found is None else found.when(hit, name)
+    pages = articles.select(F.col("key").alias("link"), "source", "fetched_at", html.alias("html"), found.alias("layout"))
+
+    def by_layout(field) -> Column:
+        value = F.lit(None).cast("string")
+        for name, rules in layouts.items():
+            value = F.when(F.col("layout") == name, field(rules)).otherwise(value)
+        return value
+
+    def paragraphs(rules: dict) -> Column:
+        pattern = f"(?is){_opening(*rules['paragraph'])}(.*?)(?=<p[\\s>]|</p\\s*>|$)"
+        texts = F.array_compact(F.transform(F.regexp_extract_all(inner_html(F.col("html"), rules["body"]), F.lit(pattern), F.lit(2)), html_text))
         return F.when(F.size(texts) > 0, F.array_join(texts, "\n"))
 
-    return articles.select(
-        F.col("key").alias("link"), "source", "fetched_at", layout.alias("layout"),
-        by_site("title", first).alias("title"),
-        by_site("date", first).alias("date_text"),
-        by_site("body", paragraphs).alias("content"),
+    return pages.select(
+        "link", "source", "fetched_at", "layout",
+        by_layout(lambda rules: html_text(inner_html(F.col("html"), rules["title"]))).alias("title"),
+        by_layout(lambda rules: html_text(inner_html(F.col("html"), rules["date"]))).alias("date_text"),
+        by_layout(paragraphs).alias("content"),
     )

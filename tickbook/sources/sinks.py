@@ -115,6 +115,26 @@ def append_new_keys(batch: DataFrame, path: str, key: list[str], partition_cols:
     return fresh
 
 
+def keep_first(batch: DataFrame, path: str, key: list[str], order: list[str], partition_col: str, schema: str) -> None:
+    """Merges the batch into the table at ``path``: of each key, the row that is first in ``order`` stays.
+
+    Rows with new keys are appended. Where a batch row comes before the stored one, the whole
+    partition is rewritten, so a batch that comes in order rewrites nothing.
+    """
+    batch = _materialized(batch)
+    stored = in_partitions(read_optional(batch.sparkSession, path, schema), batch, partition_col)
+    theirs = stored.groupBy(*key).agg(F.min(F.struct(*order)).alias("_stored"))
+    both = batch.join(theirs, _null_safe_key(batch, theirs, key), "left").select(*[batch[c] for c in batch.columns], "_stored")
+    both = _materialized(both.where(F.col("_stored").isNull() | (F.struct(*order) < F.col("_stored"))))
+    earlier = both.where("_stored is not null").select(*batch.columns)
+    if not earlier.isEmpty():
+        whole = in_partitions(stored, earlier, partition_col)
+        kept = whole.join(earlier.select(*key), _null_safe_key(whole, earlier, key), "left_anti")
+        replace_partitions(kept.unionByName(earlier), path, [partition_col], balance=True)
+    fresh = both.where("_stored is null").select(*batch.columns)
+    _balanced(fresh, [partition_col]).write.mode("append").partitionBy(partition_col).parquet(path)
+
+
 def write_split(df: DataFrame, valid_col: str, valid_path: str, quarantine_path: str) -> None:
     """Writes rows with ``valid_col`` true to one folder and the others to another."""
     staged = _materialized(df)
