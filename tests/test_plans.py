@@ -36,8 +36,8 @@ def test_rate_type_filter_is_pushed(spark, sf001):
 
 
 def test_no_python_in_operator_plans(spark, sf001):
-    for df in (market.daily_history(spark, sf001), newsroom.tag_companies(spark, sf001),
-               newsroom.relevant_news(spark, sf001), market.minute_bars(spark, sf001)):
+    for df in (market.daily_history(spark, sf001), newsroom.dedup_news(spark, sf001),
+               market.latest_stock_change(spark, sf001), market.minute_bars(spark, sf001)):
         plan = _plan(df)
         assert "Python" not in plan and "MapInPandas" not in plan and "ArrowEval" not in plan
 

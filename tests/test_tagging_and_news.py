@@ -2,11 +2,12 @@
 
 import datetime as dt
 import os
+import time
 
 import brute
 from tickbook.functions.textcols import FINANCE_KEYWORDS
 from tickbook.operators.news import dedup_news, relevant
-from tickbook.operators.tagging import tag_companies
+from tickbook.operators.tagging import PhraseFinder, tag_companies
 from tickbook.plans import newsroom
 
 ALIASES = [("Orlen", "PLPKN0000018", 0), ("ORL", "PLXXX0000001", 1), ("Żabka", "LU2237380790", 2),
@@ -159,3 +160,25 @@ def test_scan_news_company_filters(spark, sf001):
     only = newsroom.scan_news(spark, sf001, date_from=None, only_isin=True).collect()
     assert only and all(len(r.company_isins) > 0 for r in only)
     assert sorted(r.rank for r in only) == list(range(1, len(only) + 1))
+
+
+def test_cost_of_tagging_does_not_grow_with_the_phrases():
+    """The automaton visits every character once; only real matches add work."""
+    text = "Spółka Grandmex podała wyniki. " * 3000
+    seconds = []
+    for n in (30, 30_000):
+        finder = PhraseFinder([("Grandmex", "PL0", 1), *((f"Zakład{i:x} {i}", f"PL{i}", i) for i in range(2, n))])
+        assert finder.companies(text) == ["PL0"]
+        times = []
+        for _ in range(5):
+            start = time.perf_counter()
+            finder.companies(text)
+            times.append(time.perf_counter() - start)
+        seconds.append(min(times))
+    assert seconds[1] < 3 * seconds[0]
+
+
+def test_phrases_with_equal_keys_and_missing_values():
+    finder = PhraseFinder([("ABC", "PL2", 2), ("abc", "PL1", 1), ("", "PL3", 0), (None, "PL4", 0), ("xyz", None, 1), ("İx", "PL5", 3)])
+    assert finder.companies("(Abc) xyz İXa") == ["PL1", "PL5"]
+    assert finder.companies(None) == finder.companies("") == PhraseFinder([]).companies("abc") == []

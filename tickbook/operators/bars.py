@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions.timecols import MARKET_TZ, bucket_start, local_day, utc_instant
-from tickbook.operators.ticks import current_ticks, within_days
+from tickbook.operators.ticks import current_ticks, since_own_start, within_days
 
 BAR_COLUMNS = ("isin", "date", "open", "high", "low", "close", "volume")
 
@@ -159,10 +159,8 @@ def minute_bars_with_volume(ticks: DataFrame, width_seconds: int = 60) -> DataFr
 def minute_volume(ticks: DataFrame, width_seconds: int = 60, trailing_hours: int = 24) -> DataFrame:
     """Volume per (isin, bucket), cut to each instrument's trailing ``trailing_hours``."""
     trailing = F.make_interval(hours=F.lit(trailing_hours))
-    newest = ticks.groupBy("isin").agg(F.max("datetime").alias("datetime"))
-    # Ticks older than every instrument's trailing hours are never read.
-    first = newest.select(F.min(bucket_start("datetime", width_seconds)) - trailing).scalar()
-    points = current_ticks(ticks.where(F.col("datetime") >= first), ("isin", "datetime", "seq", "volume", "fetched_at"))
+    starts = ticks.groupBy("isin").agg((bucket_start(F.max("datetime"), width_seconds) - trailing).alias("start"))
+    points = current_ticks(since_own_start(ticks, starts), ("isin", "datetime", "seq", "volume", "fetched_at"))
     vol = points.groupBy("isin", bucket_start("datetime", width_seconds).alias("bucket_start")).agg(
         F.sum("volume").alias("volume")
     )

@@ -15,6 +15,7 @@ from tickbook.functions.numbers import is_rise, pct_change
 from tickbook.functions.ranking import rank_rows
 from tickbook.functions.timecols import local_day
 from tickbook.operators.bars import daily_history
+from tickbook.operators.ticks import since_own_start
 
 
 def gold_days(gold_prices: DataFrame) -> DataFrame:
@@ -97,14 +98,14 @@ def stock_changes_history(ticks: DataFrame, seed_bars: DataFrame, date_from=None
 def latest_stock_change(ticks: DataFrame, seed_bars: DataFrame) -> DataFrame:
     """Each instrument's own latest close with the previous close and change.
 
-    Bars are built only from the earliest of the instruments' last two days on.
+    Bars are built only from each instrument's own last two days.
     """
     seen = [rows.groupBy("isin", local_day("datetime").alias("date")).agg(F.min("datetime").alias("first"))
             for rows in (ticks, seed_bars)]
     days = seen[0].unionByName(seen[1]).groupBy("isin", "date").agg(F.min("first").alias("first"))
     newest = F.row_number().over(Window.partitionBy("isin").orderBy(F.desc("date")))
-    since = days.withColumn("_n", newest).where(F.col("_n") <= 2).select(F.min("first")).scalar()
-    recent = [rows.where(F.col("datetime") >= since) for rows in (ticks, seed_bars)]
+    starts = days.withColumn("_n", newest).where(F.col("_n") <= 2).groupBy("isin").agg(F.min("first").alias("start"))
+    recent = [since_own_start(rows, starts) for rows in (ticks, seed_bars)]
     closes = daily_history(*recent).select("isin", "date", "close")
     w = Window.partitionBy("isin").orderBy(F.desc("date"))
     return (closes.withColumn("prev_close", F.lead("close").over(w))

@@ -77,3 +77,15 @@ def member_ticks(ticks: DataFrame, members: DataFrame) -> DataFrame:
     """Ticks of instruments listed in ``members`` (a column ``company_isin``), all deliveries kept."""
     keys = members.select(F.col("company_isin").alias("isin")).distinct()
     return ticks.join(keys, "isin", "left_semi")
+
+
+def since_own_start(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """Rows at or after their instrument's own start; ``starts`` has one (isin, start) each.
+
+    An instrument that has been suspended for long then adds its own old rows only. The
+    earliest start bounds the scan, so that the reader can skip row groups before it.
+    """
+    starts = starts.select(F.col("isin").alias("_isin"), F.col("start").alias("_start"))
+    recent = rows.where(F.col("datetime") >= starts.select(F.min("_start")).scalar())
+    own = F.col("isin").eqNullSafe(F.col("_isin")) & (F.col("datetime") >= F.col("_start"))
+    return recent.join(starts, own).select(*rows.columns)
