@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tickbook.functions.timecols import local_day
 from tickbook.operators import ranges
+from tickbook.operators.bars import minute_bars_with_volume
 from tickbook.plans import loads, streams
 from tickbook.sources import sinks
 from tickbook.sources.tables import Tables
@@ -95,7 +97,26 @@ def test_news_stream_survives_restart(spark, sf001, workdir):
     keys = streamed.select("date", "source", "link")
     assert keys.count() == keys.distinct().count()
     once = streams.stream_news(spark, sf001, store=os.path.join(workdir, "single"))
-    assert sorted(map(tuple, keys.collect())) == sorted(map(tuple, once.select("date", "source", "link").collect()))
+    assert _sorted(streamed.select(*once.columns)) == _sorted(once)
+
+
+def test_minute_batches_append_only_what_they_change(spark, sf001, workdir):
+    """Batches in any order, some repeated, with and without compaction, give the bars of all ticks."""
+    ticks = Tables(spark, sf001).ticks.where("date >= '2026-12-16'").select(*[c.split()[0] for c in jobs.TICK_SCHEMA.split(", ")])
+    parts = ticks.withColumn("part", F.pmod(F.xxhash64("isin", "datetime", "fetched_at"), F.lit(3))).checkpoint()
+    expected = _sorted(minute_bars_with_volume(ticks).select("isin", "bucket_start", "open", "high", "low", "close", "volume"))
+    for every in (2, 100):
+        store = os.path.join(workdir, str(every))
+        handle = jobs.minute_batch_handler(store, compact_every=every)
+        for epoch, part in enumerate((2, 0, 0, 1)):
+            handle(parts.where(F.col("part") == part).drop("part"), epoch)
+        assert _sorted(jobs.read_minute_bars(spark, store)) == expected
+    stored = spark.read.parquet(f"{store}/minute_bars").count()
+    handle(ticks.limit(1), 9)
+    assert spark.read.parquet(f"{store}/minute_bars").count() == stored + 1
+    jobs.compact_minute_store(spark, store, ticks.select(local_day("datetime").alias("date")))
+    assert spark.read.parquet(f"{store}/minute_bars").count() == len(expected)
+    assert _sorted(jobs.read_minute_bars(spark, store)) == expected
 
 
 def test_unknown_filters_and_periods_are_errors(spark, sf001):
