@@ -230,3 +230,13 @@ def test_empty_tables(spark, docs):
         assert df.count() == 0
     assert lm.score_texts(docs, lm.fit(none)).count() == docs.count()
     assert toxicity.score_texts(docs, toxicity.fit(docs, labels)).where("score < 0.5").count() == docs.count()
+
+
+def test_scores_do_not_depend_on_the_ids(spark):
+    """Ids may be hashes that fill 63 bits."""
+    rows = [" ".join(words(i, 50)) for i in range(4)]
+    small, large = ([(i * step + 1, t) for i, t in enumerate(rows)] for step in (1, 2 ** 61))
+    small, large = (spark.createDataFrame(r, "doc_id long, text string") for r in (small, large))
+    model = lm.fit(small)
+    scores = [[tuple(r)[1:] for r in lm.score_texts(d, model).orderBy("doc_id").collect()] for d in (small, large)]
+    assert scores[0] == scores[1]

@@ -239,7 +239,7 @@ def score_texts(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: s
                 sums = len(hashes) + 1, found.sum() + (texts > 0), logs[at[found]].sum() + np.log10(texts + 1), path
                 keys.append(np.full(4 + len(tail), own))
                 kinds.append(np.concatenate([np.arange(4), np.full(len(tail), TAIL)]))
-                names.append(np.concatenate([own * 4 + np.arange(4), tail]))
+                names.append(np.concatenate([np.full(4, own), tail]))
                 values.append(np.concatenate([sums, np.zeros(len(tail))]))
             yield [np.concatenate(x) for x in (keys, kinds, names, values)]
 
