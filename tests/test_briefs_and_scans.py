@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import compare
 from tickbook.plans import briefs, newsroom
+from tickbook.sources.tables import Tables
 
 
 def test_a_scan_keeps_every_matching_row_and_names_its_file(spark, sf001):
@@ -21,6 +22,7 @@ def test_a_scan_keeps_every_matching_row_and_names_its_file(spark, sf001):
 def test_a_scan_without_a_match_is_empty(spark, sf001):
     assert newsroom.scan_table(spark, sf001, "source = 'nowhere'", ["link"]).columns == ["link", "source_file"]
     assert newsroom.scan_table(spark, sf001, "source = 'nowhere'", ["link"]).isEmpty()
+    assert newsroom.scan_table(spark, sf001, None).count() == Tables(spark, sf001).news.count()
 
 
 def test_summaries_hold_the_whole_brief_of_their_day(spark, sf001, workdir):

@@ -126,3 +126,8 @@ def test_unknown_filters_and_periods_are_errors(spark, sf001):
     with pytest.raises(ValueError):
         ranges.trailing_range(news, "2W", "date", [])
     assert ranges.filter_range(news, "date", None, None, source=None).count() == news.count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, workdir):
+    Tables(spark, sf001).payloads.where("kind = 'gold'").write.parquet(os.path.join(workdir, "payloads"))
+    assert not streams.stream_rates(spark, workdir).isEmpty()

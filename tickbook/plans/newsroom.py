@@ -95,13 +95,9 @@ def filter_range(spark: SparkSession, root: str, date_from="2026-10-01", date_to
     return ranges.filter_range(Tables(spark, root).news, "date", date_from, date_to, source=source)
 
 
-def scan_table(spark: SparkSession, root: str, predicate=None, columns=None) -> DataFrame:
-    """Stored news rows meeting a predicate, with the file each came from.
-
-    The default predicate keeps one source.
-    """
-    pred = predicate if predicate is not None else F.col("source") == "finanse24"
-    return _scan_table(Tables(spark, root).news, pred, columns)
+def scan_table(spark: SparkSession, root: str, predicate="source = 'finanse24'", columns=None) -> DataFrame:
+    """Stored news rows meeting a predicate (None: all rows), with the file each came from."""
+    return _scan_table(Tables(spark, root).news, predicate, columns)
 
 
 # Reference SQL (DuckDB) for the jobs above at their default parameters. Company tags

@@ -12,8 +12,9 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only when the session has none (a local run) is a
-    fresh local folder created and registered as the checkpoint folder.
+    Read from ``spark.checkpoint.dir``, or else the folder given to ``setCheckpointDir``. Only
+    when the session has neither (a local run) is a fresh local folder created and registered
+    as the checkpoint folder.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None)
@@ -22,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
             path = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             path = None
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         if spark.sparkContext.master != "local" and not spark.sparkContext.master.startswith("local["):
             raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
