@@ -174,3 +174,32 @@ def hard_negatives(rows: list[tuple], anchors: set, wanted: int = 5) -> set[tupl
                 hard = [f for f in found if f[2] != label and 80 * -score <= 100 * -f[0] <= 100 * -score][:wanted]
                 out |= {(i, j, rank, k, -score, -other) for rank, (other, k, _) in enumerate(hard, 1)}
     return out
+
+
+def class_scores(texts: list[tuple], training: list[tuple], classes: dict[str, int], frequent: set[str], n_classes: int) -> dict[int, float]:
+    """Log10 chance of each text: the class after the one before, then the word within its class."""
+    split = lambda text: SPACED.findall(lower(text or ""))
+    before = lambda word: "end" if word is None else classes[word] if word in frequent else "rare"
+    of = classes | {None: 0}
+    counts, follows, size = Counter(), Counter(), Counter()
+    for _, text in training:
+        last = None
+        for word in [*split(text), None]:
+            counts[word] += 1
+            follows[before(last), of[word]] += 1
+            size[of[word]] += 1
+            last = word
+    after = Counter()
+    for (first, _), n in follows.items():
+        after[first] += n
+    kinds = Counter(of[w] for w in counts)
+    chance = lambda first, c: (follows[first, c] + 1) / (after[first] + n_classes) / (size[c] + kinds[c] + 1)
+    scores = {}
+    for key, text in texts:
+        last, scores[key] = None, 0.0
+        for word in [*split(text), None]:
+            first = before(last)
+            share = (counts[word] + 1) * chance(first, of[word]) if word in counts else sum(chance(first, c) for c in range(n_classes))
+            scores[key] += math.log10(share)
+            last = word
+    return scores

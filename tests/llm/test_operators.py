@@ -192,6 +192,33 @@ def test_language_model(docs, texts):
     assert all(abs(got[k].base_score - v[3]) < 1e-6 * max(1, -v[3]) and got[k].score < 0 for k, v in wanted.items())
 
 
+@pytest.mark.parametrize("frequent", [lm.FREQUENT, 300])
+def test_class_model_scores(docs, texts, monkeypatch, frequent):
+    """Every word has a class, also one that is neither clustered on the driver nor sent to all tasks."""
+    monkeypatch.setattr(lm, "TYPES", 60)
+    monkeypatch.setattr(lm, "FREQUENT", frequent)
+    training = [t for t in texts if t[0] % 4]
+    model = lm.fit(docs.where("doc_id % 4 <> 0"))
+    words_of = lambda rows: {w for _, t in rows for w in plain.SPACED.findall(plain.lower(t or ""))}
+    names = {int(lm.tokens(w.encode())[0]): w for w in words_of(texts)}
+    classes = {names[r.word % (1 << 64)]: r["class"] for r in model.words.collect()}
+    assert set(classes) == words_of(training) and min(classes.values()) > 0
+    wanted = plain.class_scores(texts, training, classes, {names[int(h)] for h in model.frequent[0]}, lm.CLASSES)
+    assert (len(model.frequent[0]) < len(classes)) == (frequent == 300)
+    assert {k: r.score for k, r in result(lm.score_texts(docs, model)).items()} == pytest.approx(wanted)
+
+
+def test_rare_words_join_the_class_of_their_contexts(spark, monkeypatch):
+    monkeypatch.setattr(lm, "TYPES", 10)
+    r, rows = random.Random(4), []
+    for i in range(300):
+        pairs = [(r.choice(("the", "a", "my", f"det{i % 40}")), r.choice(("dog", "cat", "cow", f"noun{i % 37}"))) for _ in range(12)]
+        rows.append((i, " ".join(w for p in pairs for w in p)))
+    classes = {row.word % (1 << 64): row["class"] for row in lm.fit(spark.createDataFrame(rows, "doc_id long, text string")).words.collect()}
+    of = lambda kind, n: {classes[int(lm.tokens(f"{kind}{i}".encode())[0])] for i in range(n)}
+    assert not of("det", 40) & of("noun", 37)
+
+
 def test_exchange_clustering_finds_alternating_classes():
     bigrams = np.zeros((9, 9), np.int64)
     bigrams[1:5, 5:], bigrams[5:, 1:5] = 50, 50

@@ -1,16 +1,16 @@
 """Scores texts with a class-based bigram model.
 
-Word types fall into classes by exchange clustering: each type moves to the class where the
-class bigrams become likeliest, until none moves. A token's probability is that of its class
-after the class before, times that of the word within its class. The most frequent words are
-types of their own; all other words share types by their last letters. Counts of words and of
-type bigrams cover all training texts.
+Word types fall into classes by exchange clustering: each word moves to the class where the
+class bigrams become likeliest. The most frequent words are clustered on the driver, from a
+matrix of fixed size. Then Spark counts the classes around every other word of the training
+texts and moves each to its best class, for a few rounds. A word's probability is that of its
+class after the class before, times that of the word within its class.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,65 +21,61 @@ from tickbook.llm.links import stored
 from tickbook.llm.textmap import flat_map_texts
 from tickbook.llm.wordhash import word_bounds, word_hashes
 
-WORD_TYPES, ENDING_TYPES = 640, 383
-TYPES = 1 + WORD_TYPES + ENDING_TYPES
-"""Type 0 is the end of a text, then come frequent words, then endings."""
+TYPES = 1024
+"""Type 0 is the end of a text, then come the most frequent words; the last is any other word."""
 CLASSES = 64
+RARE = CLASSES
+"""Stands for the class of a word before or after that isn't among the frequent ones."""
+SIDES = CLASSES + 1
+ROUNDS = 2
 FREQUENT = 1 << 18
-"""At most so many words' counts go to every task (4 MB); the counts of all others are joined."""
+"""At most so many words' counts and classes go to every task (4 MB); those of all others are joined."""
 FLUSH = 1 << 21
 
 N_TOKENS, N_KNOWN, COUNT_LOGS, CLASS_LOGS = range(4)
 TAIL = 9
 
 
-def tokens(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and ending type (counted from 0) of each word, ASCII capitals as small letters."""
+def tokens(text: bytes | None) -> np.ndarray:
+    """Hash of each word, ASCII capitals as small letters."""
     if not text:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    starts, ends = word_bounds(text)
-    raw = np.frombuffer(text.lower(), np.uint8).astype(np.int64)
-    last = [raw[np.maximum(ends - i, starts)] for i in (1, 2, 3)]
-    return word_hashes(text, starts, ends, lower=True), (last[0] * 31 + last[1] * 1009 + last[2] * 65537) % ENDING_TYPES
+        return np.empty(0, np.uint64)
+    return word_hashes(text, *word_bounds(text), lower=True)
 
 
 def _flushed(given):
-    """Words of whole texts in groups of bounded size: (hashes, endings, first word of each text)."""
-    hashes, endings, sizes, held = [], [], [], 0
+    """Words of whole texts in groups of bounded size: (hashes, number of words of each text)."""
+    hashes, sizes, held = [], [], 0
     for texts, _ in given:
         for text in texts:
-            h, e = tokens(text)
+            h = tokens(text)
             hashes.append(h)
-            endings.append(e)
             sizes.append(len(h))
             held += len(h) + 1
             if held >= FLUSH:
-                yield np.concatenate(hashes), np.concatenate(endings), np.array(sizes)
-                hashes, endings, sizes, held = [], [], [], 0
+                yield np.concatenate(hashes), np.array(sizes)
+                hashes, sizes, held = [], [], 0
     if sizes:
-        yield np.concatenate(hashes), np.concatenate(endings), np.array(sizes)
+        yield np.concatenate(hashes), np.array(sizes)
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(word, ending, n): how often each word, named by its hash, stands in the texts."""
+    """(word, n): how often each word, named by its hash, stands in the texts."""
 
     def count(given):
-        for hashes, endings, _ in _flushed(given):
-            order = np.argsort(hashes)
-            ranked = hashes[order]
-            first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(ranked)])
-            yield [ranked[first].view(np.int64), endings[order[first]], np.diff(np.append(first, len(ranked)))]
+        for hashes, _ in _flushed(given):
+            words, n = np.unique(hashes, return_counts=True)
+            yield [words.view(np.int64), n]
 
-    return flat_map_texts(docs.select(text), count, "word long, ending int, n long", text).groupBy("word").agg(
-        F.min("ending").alias("ending"), F.sum("n").alias("n"))
+    return flat_map_texts(docs.select(text), count, "word long, n long", text).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def types_of(hashes: np.ndarray, endings: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Types of tokens, given the sorted hashes of the words that are types of their own."""
+def look_up(hashes: np.ndarray, words: np.ndarray, values: np.ndarray, other: int) -> np.ndarray:
+    """The value of each token, given those of some words in order of their hashes."""
     if not len(words):
-        return 1 + WORD_TYPES + endings
+        return np.full(len(hashes), other)
     at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-    return np.where(words[at] == hashes, 1 + at, 1 + WORD_TYPES + endings)
+    return np.where(words[at] == hashes, values[at], other)
 
 
 def with_ends(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -87,15 +83,18 @@ def with_ends(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.insert(values, np.cumsum(sizes), 0)
 
 
-def count_bigrams(docs: DataFrame, words: np.ndarray, text: str = "text") -> np.ndarray:
-    """How often each type follows each other; a text starts after an end."""
+def count_bigrams(docs: DataFrame, words: np.ndarray, values: np.ndarray, size: int, text: str = "text") -> np.ndarray:
+    """How often each value follows each other; a text starts after an end, which is 0.
+
+    Words that aren't given have the last of the ``size`` values.
+    """
 
     def count(given):
-        sums = np.zeros(TYPES * TYPES, np.int64)
-        for hashes, endings, sizes in _flushed(given):
-            now = with_ends(types_of(hashes, endings, words), sizes)
-            sums += np.bincount(np.concatenate([[0], now[:-1]]) * TYPES + now, minlength=TYPES * TYPES)
-        rows = sums.reshape(TYPES, TYPES)
+        sums = np.zeros(size * size, np.int64)
+        for hashes, sizes in _flushed(given):
+            now = with_ends(look_up(hashes, words, values, size - 1), sizes)
+            sums += np.bincount(np.concatenate([[0], now[:-1]]) * size + now, minlength=size * size)
+        rows = sums.reshape(size, size)
         used = np.flatnonzero(rows.any(axis=1))
         yield [used, [rows[i].astype("<i8").tobytes() for i in used]]
 
@@ -103,7 +102,7 @@ def count_bigrams(docs: DataFrame, words: np.ndarray, text: str = "text") -> np.
         total = sum(np.frombuffer(x, "<i8") for x in table.column("after").to_pylist())
         return pa.table({"type": table.column("type")[:1], "after": pa.array([total.tobytes()], pa.binary())})
 
-    out = np.zeros((TYPES, TYPES), np.int64)
+    out = np.zeros((size, size), np.int64)
     for row in flat_map_texts(docs.select(text), count, "type int, after binary", text).groupBy("type").applyInArrow(add, "type int, after binary").collect():
         out[row.type] = np.frombuffer(row.after, "<i8")
     return out
@@ -160,57 +159,127 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 12) -> n
     return of
 
 
+def count_contexts(docs: DataFrame, words: np.ndarray, classes: np.ndarray, settled: np.ndarray, text: str = "text") -> DataFrame:
+    """(word, around, n): how often each word stands between two classes.
+
+    ``classes`` are those of ``words``, in order of their hashes; ``settled`` words are left out.
+    ``around`` is the class before times SIDES, plus the class after.
+    """
+
+    def count(given):
+        for hashes, sizes in _flushed(given):
+            now = with_ends(look_up(hashes, words, classes, RARE), sizes)
+            around = np.concatenate([[0], now[:-1]]) * SIDES + np.append(now[1:], 0)
+            asked = with_ends(look_up(hashes, settled, np.zeros(len(settled), np.int64), 1), sizes) == 1
+            names, around = with_ends(hashes, sizes)[asked], around[asked]
+            order = np.lexsort((around, names))
+            names, around = names[order], around[order]
+            first = np.flatnonzero(np.concatenate([[True], (names[1:] != names[:-1]) | (around[1:] != around[:-1])])[:len(names)])
+            yield [names[first].view(np.int64), around[first], np.diff(np.append(first, len(names)))]
+
+    rows = flat_map_texts(docs.select(text), count, "word long, around int, n long", text)
+    return rows.groupBy("word", "around").agg(F.sum("n").alias("n"))
+
+
+def best_classes(contexts: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """(word, n, class): the class in which each word makes its contexts likeliest.
+
+    ``pairs`` says how often each class follows each other, RARE included.
+    """
+    smooth = pairs + 0.5
+    size_after, size_before = smooth[:, :CLASSES].sum(axis=0), smooth[:CLASSES].sum(axis=1)
+    before = np.log(smooth[:, :CLASSES]) - np.log(size_after)
+    after = (np.log(smooth[:CLASSES]) - np.log(size_before)[:, None]).T
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4096):
+                part = batch.slice(at, 4096)
+                lists = part.column(1)
+                around, n = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
+                row = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
+                left, right = (np.bincount(row * SIDES + side, n, part.num_rows * SIDES).reshape(-1, SIDES) for side in np.divmod(around, SIDES))
+                score = left @ before + right @ after
+                score[:, 0] = -np.inf  # the class of ends
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(left.sum(axis=1).astype(np.int64)), pa.array(score.argmax(axis=1).astype(np.int32))],
+                                                 names=["word", "n", "class"])
+
+    return contexts.groupBy("word").agg(F.collect_list(F.struct("around", "n")).alias("contexts")).mapInArrow(choose, "word long, n long, class int")
+
+
 @dataclass
 class ClassModel:
-    """Counts that score a text; ``counts`` holds those of all training words."""
+    """Counts that score a text; ``words`` holds the count and class of every training word."""
 
-    counts: DataFrame
+    words: DataFrame
     train_tokens: int
     distinct: int
     texts: int
-    words: np.ndarray
-    classes: np.ndarray
-    next_class: np.ndarray
-    within: np.ndarray
-    key: str = field(default_factory=lambda: uuid.uuid4().hex)
+    frequent: tuple[np.ndarray, np.ndarray, np.ndarray]
+    gains: np.ndarray
+    """Log10 chance of a class after another, over the size of the class. The last column is
+    for words that training lacks: each class keeps room for one."""
 
 
 def fit(docs: DataFrame, text: str = "text") -> ClassModel:
     """Learns from all texts of ``docs``; null texts count as empty."""
+    spark = docs.sparkSession
     counts = stored(count_words(docs, text), "word-counts")
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     texts = docs.count()
-    top = counts.orderBy(F.desc("n"), "word").limit(WORD_TYPES).collect()
-    words = np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
-    bigrams = count_bigrams(docs, words, text)
-    classes = exchange(bigrams)
-    members = np.zeros((TYPES, CLASSES))
-    members[np.arange(TYPES), classes] = 1
-    pairs = members.T @ bigrams @ members
-    kinds = np.zeros(TYPES)  # distinct words of each type
-    kinds[0], kinds[1:1 + len(words)] = 1, 1
-    for row in counts.groupBy("ending").count().collect():
-        kinds[1 + WORD_TYPES + row.ending] = row["count"]
-    for row in top:
-        kinds[1 + WORD_TYPES + row.ending] -= 1
-    next_class = np.log10((pairs + 1) / (pairs.sum(axis=1, keepdims=True) + CLASSES))
-    within = np.log10(pairs.sum(axis=0) + members.T @ kinds + 1)
-    return ClassModel(counts, (total or 0) + texts, distinct + (texts > 0), texts, words, classes, next_class, within)
-
-
-def frequent_words(counts: DataFrame, most: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and counts of all words above the lowest count that leaves ``most`` or fewer."""
+    top = sorted(((np.uint64(r.word % (1 << 64)), r.word, r.n) for r in counts.orderBy(F.desc("n"), "word").limit(TYPES - 2).collect()))
+    settled = np.array([x[0] for x in top], np.uint64)
+    bigrams = count_bigrams(docs, settled, np.arange(1, len(top) + 1), TYPES, text)
+    start = exchange(bigrams)[1:len(top) + 1]
+    known = np.zeros((TYPES, SIDES))
+    known[np.arange(TYPES), np.concatenate([[0], start, np.full(TYPES - 1 - len(top), RARE)])] = 1
+    pairs = known.T @ bigrams @ known
+    fixed = spark.createDataFrame([(w, n, int(c)) for (_, w, n), c in zip(top, start)], "word long, n long, class int")
+    frequent = settled, np.array([x[2] for x in top], np.int64), start
+    for _ in range(ROUNDS):
+        contexts = count_contexts(docs, frequent[0], frequent[2], settled, text)
+        words = stored(best_classes(contexts, pairs).union(fixed), "word-classes")
+        frequent = frequent_words(words)
+        pairs = count_bigrams(docs, frequent[0], frequent[2], SIDES, text)
+    follows = pairs[:, :CLASSES] + count_rare(docs, words, frequent, text)
+    kinds = np.zeros(CLASSES)
+    kinds[0] = 1
+    for row in words.groupBy("class").count().collect():
+        kinds[row["class"]] = row["count"]
+    chance = (follows + 1) / (follows.sum(axis=1, keepdims=True) + CLASSES) / (follows.sum(axis=0) + kinds + 1)
+    gains = np.log10(np.column_stack([chance, chance.sum(axis=1)]))
+    return ClassModel(words, (total or 0) + texts, distinct + (texts > 0), texts, frequent, gains)
+
+
+def count_rare(docs: DataFrame, words: DataFrame, frequent: tuple[np.ndarray, ...], text: str = "text") -> np.ndarray:
+    """How often each class is that of a word outside the frequent ones, after each class."""
+
+    def find(given):
+        for hashes, sizes in _flushed(given):
+            now = with_ends(look_up(hashes, frequent[0], frequent[2], RARE), sizes)
+            rare = now == RARE
+            yield [with_ends(hashes, sizes)[rare].view(np.int64), np.concatenate([[0], now[:-1]])[rare]]
+
+    out = np.zeros((SIDES, CLASSES), np.int64)
+    rows = flat_map_texts(docs.select(text), find, "word long, before int", text)
+    for row in rows.join(words, "word").groupBy("before", "class").count().collect():
+        out[row.before, row["class"]] = row["count"]
+    return out
+
+
+def frequent_words(words: DataFrame, most: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes, counts and classes of all words above the lowest count that leaves ``most`` or fewer."""
     level = F.floor(F.log2("n") * 64)
     least, held = 1 << 30, 0
-    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), key=lambda r: -r.level):
+    for row in sorted(words.groupBy(level.alias("level")).count().collect(), key=lambda r: -r.level):
         held += row["count"]
-        if held > most:
+        if held > (FREQUENT if most is None else most):
             break
         least = row.level
-    top = counts.where(level >= least).select("word", "n").toPandas()
-    words = top.word.to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    return words[order], top.n.to_numpy(np.int64)[order]
+    top = words.where(level >= least).select("word", "n", "class").toPandas()
+    hashes = top.word.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], top.n.to_numpy(np.int64)[order], top["class"].to_numpy(np.int64)[order]
 
 
 def score_texts(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -220,36 +289,43 @@ def score_texts(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: s
     one added to every count; score is that of the class model. A null text is an end only.
     ``key`` must be unique.
     """
-    spark = docs.sparkSession
-    known_words, known_counts = frequent_words(model.counts)
-    shared = spark.sparkContext.broadcast((known_words, np.log10(known_counts + 1.0)))
-    words, classes, next_class, within, texts = model.words, model.classes, model.next_class.reshape(-1), model.within, model.texts
+    words, counts, classes = model.frequent
+    shared = docs.sparkSession.sparkContext.broadcast((words, np.log10(counts + 1.0), classes))
+    gains, texts = model.gains, model.texts
 
     def score(given):
-        known, logs = shared.value
+        words, count_logs, of = shared.value
+        places = np.arange(len(words))
         for batch, piece in given:
-            keys, kinds, names, values = [], [], [], []
+            keys, kinds, names, befores, values = [], [], [], [], []
             for own, text_ in zip(piece.column("key").to_pylist(), batch):
-                hashes, endings = tokens(text_)
-                of = np.append(classes[types_of(hashes, endings, words)], 0)
-                path = next_class[np.concatenate([[0], of[:-1]]) * CLASSES + of].sum() - within[of].sum()
-                at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-                found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+                hashes = tokens(text_)
+                at = look_up(hashes, words, places, -1)
+                found = at >= 0
+                now = np.full(len(hashes) + 1, RARE)
+                now[:-1][found], now[-1] = of[at[found]], 0
+                before = np.concatenate([[0], now[:-1]])
+                sure = now != RARE
+                logs = count_logs[at[found]].sum() + np.log10(texts + 1)
                 tail = hashes[~found].view(np.int64)
-                sums = len(hashes) + 1, found.sum() + (texts > 0), logs[at[found]].sum() + np.log10(texts + 1), path
                 keys.append(np.full(4 + len(tail), own))
                 kinds.append(np.concatenate([np.arange(4), np.full(len(tail), TAIL)]))
                 names.append(np.concatenate([np.full(4, own), tail]))
-                values.append(np.concatenate([sums, np.zeros(len(tail))]))
-            yield [np.concatenate(x) for x in (keys, kinds, names, values)]
+                befores.append(np.concatenate([np.zeros(4, np.int64), before[~sure]]))
+                values.append(np.concatenate([[len(hashes) + 1, found.sum() + (texts > 0), logs, gains[before[sure], now[sure]].sum()], np.zeros(len(tail))]))
+            yield [np.concatenate(x) for x in (keys, kinds, names, befores, values)]
 
-    rows = flat_map_texts(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), score, "key long, kind byte, word long, value double")
-    seen = rows.join(model.counts.select("word", "n"), "word", "left")
+    rows = flat_map_texts(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), score,
+                          "key long, kind byte, word long, before int, value double")
+    seen = rows.join(model.words, "word", "left")
     part = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("value")).otherwise(0.0))
-    tail = (F.col("kind") == TAIL) & F.col("n").isNotNull()
+    tail = F.col("kind") == TAIL
+    gain = F.get(F.lit(gains.reshape(-1)), F.col("before") * SIDES + F.coalesce("class", F.lit(RARE)))
     sums = seen.groupBy("key").agg(
-        part(N_TOKENS).alias("tokens"), part(N_KNOWN).alias("known"), part(COUNT_LOGS).alias("logs"), part(CLASS_LOGS).alias("classes"),
-        F.sum(F.when(tail, 1).otherwise(0)).alias("more"), F.sum(F.when(tail, F.log10(F.col("n") + 1.0)).otherwise(0.0)).alias("more_logs"))
+        part(N_TOKENS).alias("tokens"), part(N_KNOWN).alias("known"), part(COUNT_LOGS).alias("logs"),
+        (part(CLASS_LOGS) + F.sum(F.when(tail, gain).otherwise(0.0))).alias("classes"),
+        F.sum(F.when(tail & F.col("n").isNotNull(), 1).otherwise(0)).alias("more"),
+        F.sum(F.when(tail & F.col("n").isNotNull(), F.log10(F.col("n") + 1.0)).otherwise(0.0)).alias("more_logs"))
     logs = F.col("logs") + F.col("more_logs")
     return sums.select(
         F.col("key").alias(key), F.col("tokens").cast("long").alias("n_tokens"), (F.col("known").cast("long") + F.col("more")).alias("n_known"),
