@@ -200,7 +200,7 @@ def test_class_model_scores(docs, texts, monkeypatch, frequent):
     training = [t for t in texts if t[0] % 4]
     model = lm.fit(docs.where("doc_id % 4 <> 0"))
     words_of = lambda rows: {w for _, t in rows for w in plain.SPACED.findall(plain.lower(t or ""))}
-    names = {int(lm.tokens(w.encode())[0]): w for w in words_of(texts)}
+    names = {int(lm.tokens([w.encode()])[0][0]): w for w in words_of(texts)}
     classes = {names[r.word % (1 << 64)]: r["class"] for r in model.words.collect()}
     assert set(classes) == words_of(training) and min(classes.values()) > 0
     wanted = plain.class_scores(texts, training, classes, {names[int(h)] for h in model.frequent[0]}, lm.CLASSES)
@@ -215,7 +215,7 @@ def test_rare_words_join_the_class_of_their_contexts(spark, monkeypatch):
         pairs = [(r.choice(("the", "a", "my", f"det{i % 40}")), r.choice(("dog", "cat", "cow", f"noun{i % 37}"))) for _ in range(12)]
         rows.append((i, " ".join(w for p in pairs for w in p)))
     classes = {row.word % (1 << 64): row["class"] for row in lm.fit(spark.createDataFrame(rows, "doc_id long, text string")).words.collect()}
-    of = lambda kind, n: {classes[int(lm.tokens(f"{kind}{i}".encode())[0])] for i in range(n)}
+    of = lambda kind, n: {classes[int(lm.tokens([f"{kind}{i}".encode()])[0][0])] for i in range(n)}
     assert not of("det", 40) & of("noun", 37)
 
 
@@ -267,3 +267,5 @@ def test_scores_do_not_depend_on_the_ids(spark):
     model = lm.fit(small)
     scores = [[tuple(r)[1:] for r in lm.score_texts(d, model).orderBy("doc_id").collect()] for d in (small, large)]
     assert scores[0] == scores[1]
+    unnamed = spark.createDataFrame([(None, rows[0])], "doc_id long, text string")
+    assert [tuple(r)[1:] for r in lm.score_texts(unnamed, model).collect()] == scores[0][:1]

@@ -3,7 +3,7 @@
 Word types fall into classes by exchange clustering: each word moves to the class where the
 class bigrams become likeliest. The most frequent words are clustered on the driver, from a
 matrix of fixed size. Then Spark counts the classes around every other word of the training
-texts and moves each to its best class, for a few rounds. A word's probability is that of its
+texts and moves each to its best class. A word's probability is that of its
 class after the class before, times that of the word within its class.
 """
 
@@ -27,44 +27,27 @@ CLASSES = 64
 RARE = CLASSES
 """Stands for the class of a word before or after that isn't among the frequent ones."""
 SIDES = CLASSES + 1
-ROUNDS = 2
 FREQUENT = 1 << 18
 """At most so many words' counts and classes go to every task (4 MB); those of all others are joined."""
-FLUSH = 1 << 21
 
 N_TOKENS, N_KNOWN, COUNT_LOGS, CLASS_LOGS = range(4)
 TAIL = 9
 
 
-def tokens(text: bytes | None) -> np.ndarray:
-    """Hash of each word, ASCII capitals as small letters."""
-    if not text:
-        return np.empty(0, np.uint64)
-    return word_hashes(text, *word_bounds(text), lower=True)
-
-
-def _flushed(given):
-    """Words of whole texts in groups of bounded size: (hashes, number of words of each text)."""
-    hashes, sizes, held = [], [], 0
-    for texts, _ in given:
-        for text in texts:
-            h = tokens(text)
-            hashes.append(h)
-            sizes.append(len(h))
-            held += len(h) + 1
-            if held >= FLUSH:
-                yield np.concatenate(hashes), np.array(sizes)
-                hashes, sizes, held = [], [], 0
-    if sizes:
-        yield np.concatenate(hashes), np.array(sizes)
+def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word of all texts, ASCII capitals as small letters, and each text's number of words."""
+    whole = b"\n".join(text or b"" for text in texts)
+    starts, ends = word_bounds(whole)
+    last = np.cumsum([len(text or b"") + 1 for text in texts])
+    return word_hashes(whole, starts, ends, lower=True), np.diff(np.searchsorted(starts, last), prepend=0)
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """(word, n): how often each word, named by its hash, stands in the texts."""
 
     def count(given):
-        for hashes, _ in _flushed(given):
-            words, n = np.unique(hashes, return_counts=True)
+        for texts, _ in given:
+            words, n = np.unique(tokens(texts)[0], return_counts=True)
             yield [words.view(np.int64), n]
 
     return flat_map_texts(docs.select(text), count, "word long, n long", text).groupBy("word").agg(F.sum("n").alias("n"))
@@ -91,7 +74,8 @@ def count_bigrams(docs: DataFrame, words: np.ndarray, values: np.ndarray, size:
 
     def count(given):
         sums = np.zeros(size * size, np.int64)
-        for hashes, sizes in _flushed(given):
+        for texts, _ in given:
+            hashes, sizes = tokens(texts)
             now = with_ends(look_up(hashes, words, values, size - 1), sizes)
             sums += np.bincount(np.concatenate([[0], now[:-1]]) * size + now, minlength=size * size)
         rows = sums.reshape(size, size)
@@ -159,26 +143,22 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 12) -> n
     return of
 
 
-def count_contexts(docs: DataFrame, words: np.ndarray, classes: np.ndarray, settled: np.ndarray, text: str = "text") -> DataFrame:
-    """(word, around, n): how often each word stands between two classes.
+def count_contexts(docs: DataFrame, words: np.ndarray, classes: np.ndarray, text: str = "text") -> DataFrame:
+    """(word, around, count): how often each word stands between two classes.
 
-    ``classes`` are those of ``words``, in order of their hashes; ``settled`` words are left out.
+    ``classes`` are those of ``words``, in order of their hashes; these words are left out.
     ``around`` is the class before times SIDES, plus the class after.
     """
 
     def count(given):
-        for hashes, sizes in _flushed(given):
+        for texts, _ in given:
+            hashes, sizes = tokens(texts)
             now = with_ends(look_up(hashes, words, classes, RARE), sizes)
             around = np.concatenate([[0], now[:-1]]) * SIDES + np.append(now[1:], 0)
-            asked = with_ends(look_up(hashes, settled, np.zeros(len(settled), np.int64), 1), sizes) == 1
-            names, around = with_ends(hashes, sizes)[asked], around[asked]
-            order = np.lexsort((around, names))
-            names, around = names[order], around[order]
-            first = np.flatnonzero(np.concatenate([[True], (names[1:] != names[:-1]) | (around[1:] != around[:-1])])[:len(names)])
-            yield [names[first].view(np.int64), around[first], np.diff(np.append(first, len(names)))]
+            asked = now == RARE
+            yield [with_ends(hashes, sizes)[asked].view(np.int64), around[asked]]
 
-    rows = flat_map_texts(docs.select(text), count, "word long, around int, n long", text)
-    return rows.groupBy("word", "around").agg(F.sum("n").alias("n"))
+    return flat_map_texts(docs.select(text), count, "word long, around int", text).groupBy("word", "around").count()
 
 
 def best_classes(contexts: DataFrame, pairs: np.ndarray) -> DataFrame:
@@ -204,7 +184,7 @@ def best_classes(contexts: DataFrame, pairs: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(left.sum(axis=1).astype(np.int64)), pa.array(score.argmax(axis=1).astype(np.int32))],
                                                  names=["word", "n", "class"])
 
-    return contexts.groupBy("word").agg(F.collect_list(F.struct("around", "n")).alias("contexts")).mapInArrow(choose, "word long, n long, class int")
+    return contexts.groupBy("word").agg(F.collect_list(F.struct("around", "count")).alias("contexts")).mapInArrow(choose, "word long, n long, class int")
 
 
 @dataclass
@@ -235,13 +215,10 @@ def fit(docs: DataFrame, text: str = "text") -> ClassModel:
     known[np.arange(TYPES), np.concatenate([[0], start, np.full(TYPES - 1 - len(top), RARE)])] = 1
     pairs = known.T @ bigrams @ known
     fixed = spark.createDataFrame([(w, n, int(c)) for (_, w, n), c in zip(top, start)], "word long, n long, class int")
-    frequent = settled, np.array([x[2] for x in top], np.int64), start
-    for _ in range(ROUNDS):
-        contexts = count_contexts(docs, frequent[0], frequent[2], settled, text)
-        words = stored(best_classes(contexts, pairs).union(fixed), "word-classes")
-        frequent = frequent_words(words)
-        pairs = count_bigrams(docs, frequent[0], frequent[2], SIDES, text)
-    follows = pairs[:, :CLASSES] + count_rare(docs, words, frequent, text)
+    contexts = count_contexts(docs, settled, start, text)
+    words = stored(best_classes(contexts, pairs).union(fixed), "word-classes")
+    frequent = frequent_words(words)
+    follows = count_classes(docs, words, frequent, text)
     kinds = np.zeros(CLASSES)
     kinds[0] = 1
     for row in words.groupBy("class").count().collect():
@@ -251,19 +228,25 @@ def fit(docs: DataFrame, text: str = "text") -> ClassModel:
     return ClassModel(words, (total or 0) + texts, distinct + (texts > 0), texts, frequent, gains)
 
 
-def count_rare(docs: DataFrame, words: DataFrame, frequent: tuple[np.ndarray, ...], text: str = "text") -> np.ndarray:
-    """How often each class is that of a word outside the frequent ones, after each class."""
+def count_classes(docs: DataFrame, words: DataFrame, frequent: tuple[np.ndarray, ...], text: str = "text") -> np.ndarray:
+    """How often each class follows each other. Before a word, all but the frequent ones count as RARE."""
 
-    def find(given):
-        for hashes, sizes in _flushed(given):
+    def count(given):
+        sums = np.zeros(SIDES * SIDES, np.int64)
+        for texts, _ in given:
+            hashes, sizes = tokens(texts)
             now = with_ends(look_up(hashes, frequent[0], frequent[2], RARE), sizes)
-            rare = now == RARE
-            yield [with_ends(hashes, sizes)[rare].view(np.int64), np.concatenate([[0], now[:-1]])[rare]]
+            before, rare = np.concatenate([[0], now[:-1]]), now == RARE
+            sums += np.bincount((before * SIDES + now)[~rare], minlength=len(sums))
+            yield [with_ends(hashes, sizes)[rare].view(np.int64), before[rare], np.full(rare.sum(), RARE), np.ones(rare.sum(), np.int64)]
+        pairs = np.flatnonzero(sums)
+        yield [pairs, *np.divmod(pairs, SIDES), sums[pairs]]
 
     out = np.zeros((SIDES, CLASSES), np.int64)
-    rows = flat_map_texts(docs.select(text), find, "word long, before int", text)
-    for row in rows.join(words, "word").groupBy("before", "class").count().collect():
-        out[row.before, row["class"]] = row["count"]
+    rows = flat_map_texts(docs.select(text), count, "word long, before int, now int, times long", text).join(words, "word", "left")
+    own = F.when(F.col("now") == RARE, F.col("class")).otherwise(F.col("now"))
+    for row in rows.groupBy("before", own.alias("after")).agg(F.sum("times").alias("times")).collect():
+        out[row.before, row.after] = row.times
     return out
 
 
@@ -297,23 +280,24 @@ def score_texts(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: s
         words, count_logs, of = shared.value
         places = np.arange(len(words))
         for batch, piece in given:
-            keys, kinds, names, befores, values = [], [], [], [], []
-            for own, text_ in zip(piece.column("key").to_pylist(), batch):
-                hashes = tokens(text_)
-                at = look_up(hashes, words, places, -1)
-                found = at >= 0
-                now = np.full(len(hashes) + 1, RARE)
-                now[:-1][found], now[-1] = of[at[found]], 0
-                before = np.concatenate([[0], now[:-1]])
-                sure = now != RARE
-                logs = count_logs[at[found]].sum() + np.log10(texts + 1)
-                tail = hashes[~found].view(np.int64)
-                keys.append(np.full(4 + len(tail), own))
-                kinds.append(np.concatenate([np.arange(4), np.full(len(tail), TAIL)]))
-                names.append(np.concatenate([np.full(4, own), tail]))
-                befores.append(np.concatenate([np.zeros(4, np.int64), before[~sure]]))
-                values.append(np.concatenate([[len(hashes) + 1, found.sum() + (texts > 0), logs, gains[before[sure], now[sure]].sum()], np.zeros(len(tail))]))
-            yield [np.concatenate(x) for x in (keys, kinds, names, befores, values)]
+            hashes, sizes = tokens(batch)
+            at = look_up(hashes, words, places, -1)
+            found = at >= 0
+            classes, logs = np.full(len(hashes), RARE), np.zeros(len(hashes))
+            classes[found], logs[found] = of[at[found]], count_logs[at[found]]
+            now = with_ends(classes, sizes)
+            before, rare = np.concatenate([[0], now[:-1]]), now == RARE
+            first = np.cumsum(sizes + 1) - sizes - 1
+            total = lambda values: np.add.reduceat(values, first)
+            sums = (sizes + 1, total(with_ends(found, sizes).astype(np.int64)) + (texts > 0), total(with_ends(logs, sizes)) + np.log10(texts + 1),
+                    total(np.where(rare, 0.0, gains[before, now])))
+            keys = piece.column("key")
+            spread = np.tile(keys.fill_null(0).to_numpy(), 4)
+            keys = np.array(keys.to_pylist(), object) if keys.null_count else keys.to_numpy()
+            tail = np.repeat(keys, sizes + 1)[rare]
+            yield [np.concatenate([np.tile(keys, 4), tail]), np.concatenate([np.repeat(np.arange(4), len(keys)), np.full(len(tail), TAIL)]),
+                   np.concatenate([spread, with_ends(hashes, sizes)[rare].view(np.int64)]),
+                   np.concatenate([np.zeros(4 * len(keys), np.int64), before[rare]]), np.concatenate([*sums, np.zeros(len(tail))])]
 
     rows = flat_map_texts(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), score,
                           "key long, kind byte, word long, before int, value double")
