@@ -148,6 +148,32 @@ def test_every_copy_of_a_packed_secret_is_found():
     assert secrets.redacted(text, spans) == "[secret]\n[secret]\n[secret] %41"
 
 
+def test_secrets_among_unreadable_bytes():
+    key = "password=hunter22"  # made up for the test
+    encode = lambda data: base64.b64encode(data).decode()
+    latin = f"café {key} là".encode("latin-1")
+    for data in (f"a=1\0{key}\0b=2".encode(), f"x {key} y".encode("utf-16"), f"x {key} y".encode("utf-16-be"), latin, gzip.compress(latin)):
+        blob = encode(data)
+        for before in ("", "see "):
+            spans = secrets.find(before + blob + " end")[1]
+            assert spans == [(len(before), 0, len(before) + len(blob))]
+        assert any(b == len("/files/" + blob) for _, _, b in secrets.find("/files/" + blob)[1])
+    run = "".join(f"%{b:02X}" for b in latin)
+    assert secrets.find(run)[1] == [(0, 0, len(run))]
+
+
+@pytest.mark.parametrize("width", [20, 40, 48, 80, 100])
+def test_secrets_across_lines_of_any_width(width):
+    key = "password=hunter22"  # made up for the test
+    for shift in range(0, 90, 4):
+        blob = base64.b64encode((" ".join(words(5, 60))[:shift + 60] + f" {key} and so on, to the end of it").encode()).decode()
+        text = "\n".join(blob[i:i + width] for i in range(0, len(blob), width))
+        assert "hunter" not in text and secrets.find(text)[1]
+        at = base64.b64decode(blob).index(key.encode())
+        first, last = at * 4 // 3 // width, (at + len(key) - 1) * 4 // 3 // width
+        assert any(a <= first * (width + 1) and b >= min(len(text), last * (width + 1) + width) for a, _, b in secrets.find(text)[1])
+
+
 def test_wrapped_and_prefixed_base64():
     # Prose and credentials made up for the test.
     prose = " ".join(words(5, 60)) + " password = hunter22 " + " ".join(words(6, 60))

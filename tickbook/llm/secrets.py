@@ -99,11 +99,8 @@ class Layer:
         return Layer(new, np.broadcast_to(self.starts[a], len(new)), np.broadcast_to(self.ends[b - 1], len(new)))
 
 
-def _url(match: re.Match) -> str | None:
-    try:
-        return bytes.fromhex(match[0].replace("%", "")).decode()
-    except UnicodeDecodeError:
-        return None
+def _url(match: re.Match) -> str:
+    return bytes.fromhex(match[0].replace("%", "")).decode(errors="replace")
 
 
 def _unicode(match: re.Match) -> str | None:
@@ -147,12 +144,12 @@ def _inflated(read: Callable[[], Iterator[bytes]]) -> Iterator[bytes]:
     yield unpacker.flush()
 
 
-def _texts(read: Callable[[], Iterator[bytes]]) -> Iterator[str]:
-    """Decoded chunks; fails at the first that isn't readable."""
-    decoder = codecs.getincrementaldecoder("utf-8")()
+def _texts(read: Callable[[], Iterator[bytes]], strict: bool = True) -> Iterator[str]:
+    """Decoded chunks; if ``strict``, fails at the first that isn't readable."""
+    decoder = codecs.getincrementaldecoder("utf-8")("strict" if strict else "replace")
     for chunk in read():
         text = decoder.decode(chunk)
-        if not READABLE.fullmatch(text):
+        if strict and not READABLE.fullmatch(text):
             raise ValueError("not readable")
         yield text
 
@@ -167,7 +164,7 @@ def _is_text(read: Callable[[], Iterator[bytes]]) -> bool:
 def _pieces(read: Callable[[], Iterator[bytes]]) -> Iterator[str]:
     """A long text in pieces that can be searched one by one."""
     held, size = [], 0
-    for text in _texts(read):
+    for text in _texts(read, strict=False):
         size += len(text)
         if size >= PIECE and (cut := CUT.match(text)):
             yield "".join([*held, text[:cut.end()]])
@@ -217,7 +214,8 @@ def _packed(run: str) -> tuple[Callable[[], Iterator[str]] | None, int]:
             return partial(iter, (text,)), len(run)
     except UnicodeDecodeError as error:
         good = error.start
-    if _compressed(data) and _is_text(read := _unzipped(data)):
+    if _compressed(data) and any(_inflated(partial(iter, (data,)))):
+        read = _unzipped(data)
         return partial(_pieces, read), len(run)
     return None, good
 
@@ -282,9 +280,34 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
             parts = [(m.start(), m.end(), new) for m in pattern.finditer(text) if (new := decode(m)) is not None]
             if parts:
                 yield layer.replaced(parts)
+    read = {}
     for a, b, content in _unpacked(text):
+        read[b] = a
         for new in content():
             yield layer.inner(a, b, new)
+    for block in _blocks(text):
+        if not block[0][0] <= read.get(block[-1][1], -1) < block[0][1]:
+            yield from _raw(layer, block)
+
+
+def _raw(layer: Layer, block: list[tuple[int, int]]) -> Iterator[Layer]:
+    """The bytes of a base64 run that wasn't read as one text, a character each.
+
+    They may hold single unreadable bytes, fields that end in NUL, two-byte characters, or a text
+    that was wrapped. Each byte comes from its line, so a secret spans the lines that it stands in.
+    """
+    run = "".join(layer.text[a:b] for a, b in block).rstrip("=")
+    if "=" in run:
+        return
+    line_ends = np.cumsum([b - a for a, b in block])
+    firsts, lasts = np.array([a for a, _ in block]), np.array([b - 1 for _, b in block])
+    for shift in range(4 if SEPARATOR.search(run) else 1):  # a path or name before the run may shift it
+        size = (len(run) - shift) // 4 * 4
+        own = run[shift:] if (len(run) - shift) % 4 != 1 else run[shift:shift + size]
+        data = np.frombuffer(_decoded(own), np.uint8)
+        line = np.minimum(np.searchsorted(line_ends, shift + np.arange(len(data)) * 4 // 3, side="right"), len(block) - 1)
+        for kept in (slice(None), data > 0) if not data.all() else (slice(None),):
+            yield Layer(data[kept].tobytes().decode("latin-1"), layer.starts[firsts[line[kept]]], layer.ends[lasts[line[kept]]])
 
 
 def find(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
