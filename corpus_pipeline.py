@@ -17,6 +17,17 @@ from tickbook.llm import bpe, decontaminate, neardup, secrets, toxicity
 from tickbook.llm.links import stored
 
 
+def _bundled(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns as one, so that no result can replace any of them."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("_rest"))
+
+
+def _as_before(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of bundled documents with the columns of ``docs``."""
+    return found.select(*[F.col(c) if c in ("doc_id", "text") else F.col("_rest").getField(c).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the compression classifier doesn't find toxic."""
     model = toxicity.fit(docs, spark.read.parquet(f"{root}/labels.parquet"))
@@ -30,14 +41,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents of which less than a twentieth comes from the benchmark."""
-    found = decontaminate.find_benchmark(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return found.where(~decontaminate.is_contaminated(F.col("n_words"), F.col("n_hit"))).select(*docs.columns)
+    """Documents of which less than a twentieth comes from the benchmark; null and empty texts stay."""
+    found = decontaminate.find_benchmark(_bundled(docs), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return _as_before(found.where(~decontaminate.is_contaminated(F.col("n_words"), F.col("n_hit"))), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with a mark in place of each secret in their texts."""
-    return secrets.find_secrets(docs, redact=True).select(*docs.columns)
+    """All documents, with a mark in place of each secret in their texts; null stays null."""
+    return _as_before(secrets.find_secrets(_bundled(docs), redact=True), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
