@@ -33,3 +33,17 @@ def test_summaries_hold_the_whole_brief_of_their_day(spark, sf001, workdir):
     assert len(rows) == len(texts)
     assert {r.at: r.summary.split() for r in rows} == texts
     assert all(r.at.startswith(f"{r.year}-{r.month:02d}-") for r in rows)
+
+
+def test_a_summarizer_gets_long_briefs_in_small_portions(spark):
+    days = spark.range(12).select(
+        F.date_add(F.lit("2026-01-30").cast("date"), F.col("id").cast("int")).alias("date"),
+        F.when(F.col("id") != 5, F.repeat(F.lit("ł"), F.when(F.col("id") == 7, 900).otherwise(100))).alias("brief"))
+
+    def portion(texts):
+        return texts.map(lambda t: None if t is None else f"{len(t)} of {texts.dropna().str.len().sum()}")
+
+    rows = briefs.summarize_briefs(days.coalesce(1), portion, max_bytes=600).orderBy("date").collect()
+    assert [r.summary for r in rows] == (
+        ["100 of 300"] * 3 + ["100 of 300"] * 2 + [None, "100 of 300", "900 of 900"] + ["100 of 300"] * 3 + ["100 of 100"])
+    assert [(r.year, r.month) for r in rows] == [(2026, 1)] * 2 + [(2026, 2)] * 10

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,26 +55,48 @@ def offline_summarizer() -> Callable[[pd.Series], pd.Series]:
         def one(text):
             if text is None:
                 return None
-            return "\n".join(" ".join(part.split("\n")) for part in text.split("\n\n"))
+            return "\n".join(part.replace("\n", " ") for part in text.split("\n\n"))
         return texts.map(one)
     return summarize
 
 
 SUMMARY_SCHEMA = "date timestamp, summary string, year int, month int"
+# Bytes of text handed to a summarizer at once; a longer brief is handed over alone.
+SUMMARIZE_BYTES = 4 << 20
+
+
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in consecutive slices with at most ``max_bytes`` of text in ``column``, or one row."""
+    start = size = 0
+    for i, n in enumerate(pc.fill_null(pc.binary_length(batch[column]), 0).to_pylist()):
+        if i > start and size + n > max_bytes:
+            yield batch.slice(start, i - start)
+            start, size = i, 0
+        size += n
+    yield batch.slice(start)
 
 
 def summarize_briefs(brief: DataFrame, summarize: Callable[[pd.Series], pd.Series],
-                     at_hour: int = 17, at_minute: int = 30, tz: str = MARKET_TZ) -> DataFrame:
-    """(date, summary, year, month) per brief; ``date`` is the run instant of that day."""
+                     at_hour: int = 17, at_minute: int = 30, tz: str = MARKET_TZ,
+                     max_bytes: int = SUMMARIZE_BYTES) -> DataFrame:
+    """(date, summary, year, month) per brief; ``date`` is the run instant of that day.
+
+    A day's brief grows with its stories and companies, so the summarizer gets few long briefs
+    or many short ones at a time. Only these are held as Python strings.
+    """
     stamped = brief.select(
         local_time_to_instant(F.col("date"), F.lit(at_hour), F.lit(at_minute), tz).alias("date"),
         "brief")
 
     def run(batches):
-        for pdf in batches:
-            yield pd.DataFrame({"date": pdf["date"], "summary": summarize(pdf["brief"])})
-
-    out = stamped.mapInPandas(run, "date timestamp, summary string")
+        for batch in batches:
+            for part in text_slices(batch, "brief", max_bytes):
+                texts = pd.Series(part["brief"].to_pylist(), name="brief", dtype=object)
+                summaries = pd.Series(summarize(texts), index=texts.index, dtype=object)
+                yield pa.RecordBatch.from_arrays(
+                    [part["date"], pa.array(summaries, pa.string(), from_pandas=True)], ["date", "summary"])
+
+    out = stamped.mapInArrow(run, "date timestamp, summary string")
     day = local_day("date", tz)
     return out.select("date", "summary", F.year(day).alias("year"), F.month(day).alias("month"))
 
