@@ -119,6 +119,28 @@ def test_minute_batches_append_only_what_they_change(spark, sf001, workdir):
     assert _sorted(jobs.read_minute_bars(spark, store)) == expected
 
 
+def _bytes_under(folder):
+    return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+
+def test_a_minute_batch_is_stored_once(spark, workdir):
+    """The batch goes to the store only, without copies among the checkpoints, also when days are dealt to slices."""
+    once = spark.range(30000).selectExpr(
+        "concat('PL', id % 7) isin", "timestamp_seconds(1790000000 + id * 11) datetime", "id seq", "rand(1) price",
+        "rand(2) open", "rand(3) high", "rand(4) low", "rand(5) close", "id % 90 volume", "date'2026-09-21' date",
+        "timestamp_seconds(1791000000) fetched_at")
+    again = once.where("seq % 5 = 0").withColumn("close", F.col("close") + 1).withColumn("fetched_at", F.timestamp_seconds(F.lit(1792000000)))
+    once.union(again).write.parquet(f"{workdir}/ticks")
+    ticks = spark.read.parquet(f"{workdir}/ticks")
+    shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = _bytes_under(shared)
+    jobs.minute_batch_handler(workdir, slice_rows=100)(ticks, 0)
+    assert _bytes_under(shared) - before < _bytes_under(f"{workdir}/points") / 10
+    expected = minute_bars_with_volume(ticks)
+    assert _sorted(jobs.read_minute_bars(spark, workdir).select(*expected.columns)) == _sorted(expected)
+    assert spark.read.parquet(f"{workdir}/points").count() == 30000
+
+
 def test_unknown_filters_and_periods_are_errors(spark, sf001):
     news = Tables(spark, sf001).news
     with pytest.raises(ValueError):
